@@ -127,18 +127,19 @@ def aoi_box_list(aois: DataFrame) -> list:
 
 
 def filter_by_aoi(layer: DataFrame, aois: DataFrame, metres: bool = False, cell: float = AOI_CELL_DEG,
-                  tol: float = TOUCH_TOL_DEG) -> DataFrame:
+                  tol: float = TOUCH_TOL_DEG, boxes: list | None = None) -> DataFrame:
     """Rows of ``layer`` whose shape meets an AOI polygon, one row per AOI met.
 
     For a metre layer (EPSG:3857) the bounds are mapped to degrees first and
     the geometry is converted only for box candidates. The result is always
     in degrees: ``geometry`` and bounds are replaced, ``aoi_ordinal`` is
-    added, and nothing is clipped.
+    added, and nothing is clipped. ``boxes`` (from :func:`aoi_box_list`)
+    avoids recounting the AOI cells.
     """
     if metres:
         layer = structures_in_degrees(layer)
     aoi_cells = aois.select("aoi_ordinal", "xmin", "ymin", "xmax", "ymax")
-    n_cells = _estimate_cells(aois, cell)
+    n_cells = count_cells(boxes, cell) if boxes is not None else _estimate_cells(aois, cell)
     pairs = box_pairs(layer, aoi_cells, cell, broadcast_right=n_cells <= BROADCAST_CELL_LIMIT)
     pairs = pairs.withColumnRenamed("r_aoi_ordinal", "aoi_ordinal").drop("r_xmin", "r_ymin", "r_xmax", "r_ymax")
     if metres:
@@ -149,6 +150,12 @@ def filter_by_aoi(layer: DataFrame, aois: DataFrame, metres: bool = False, cell:
     return hit.select("aoi_ordinal", *[F.col(c).alias(c[2:]) for c in hit.columns if c.startswith("l_")])
 
 
+def count_cells(boxes: list, cell: float) -> int:
+    """Grid cells covered by a list of boxes."""
+    return sum((math.floor(b[2] / cell) - math.floor(b[0] / cell) + 1) * (math.floor(b[3] / cell) - math.floor(b[1] / cell) + 1)
+               for b in boxes)
+
+
 def _estimate_cells(aois: DataFrame, cell: float) -> int:
     r = aois.agg(
         F.sum(

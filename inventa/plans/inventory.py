@@ -55,25 +55,28 @@ class AoiLayers:
 
 def load_aois(spark: SparkSession, root: str) -> DataFrame:
     """The numbered AOI list, cached: it is tiny and reused by every stage."""
-    return A.list_aois(read_table(spark, root, "catalog_files"), read_table(spark, root, "kml_files")).cache()
+    return A.list_aois(read_table(spark, root, "catalog_files"), read_table(spark, root, "kml_files"),
+                       check_nonempty=False).cache()
 
 
 def aoi_layers(spark: SparkSession, root: str, aois: DataFrame | None = None, with_roof: bool = True,
                with_parcels: bool = True) -> AoiLayers:
     aois = aois if aois is not None else load_aois(spark, root)
     boxes = S.aoi_box_list(aois)
+    if not boxes:
+        raise ValueError("no area of interest found in the catalogue or the KML files")
     st = S.prefilter_aoi_boxes(read_table(spark, root, "structures").select(*STRUCTURE_COLS), boxes, metres=True)
-    s_in = S.filter_by_aoi(st, aois, metres=True)
+    s_in = S.filter_by_aoi(st, aois, metres=True, boxes=boxes)
     p_in = None
     if with_parcels:
         pa = read_table(spark, root, "parcels").where(F.col("geometry").isNotNull())
         pa = S.prefilter_aoi_boxes(P.conform_parcels(pa), boxes, metres=False)
-        p_in = S.filter_by_aoi(pa, aois)
+        p_in = S.filter_by_aoi(pa, aois, boxes=boxes)
     r_in = None
     if with_roof:
         rf = read_table(spark, root, "roof_features").select(*ROOF_COLS)
-        r_in = S.filter_by_aoi(S.prefilter_aoi_boxes(rf, boxes, metres=True), aois, metres=True)
-    return AoiLayers(aois, s_in, p_in, r_in)
+        r_in = S.filter_by_aoi(S.prefilter_aoi_boxes(rf, boxes, metres=True), aois, metres=True, boxes=boxes)
+    return AoiLayers(aois, s_in, p_in, r_in, {"boxes": boxes})
 
 
 def buildings_of(s_in: DataFrame) -> DataFrame:

@@ -179,7 +179,7 @@ _ALPHA = (
     34729 * _N ** 5 / 80640 - 3418889 * _N ** 6 / 1995840,
     212378941 * _N ** 6 / 319334400,
 )
-# Krueger beta coefficients, inverse projection.
+# Krueger beta coefficients, inverse projection (used by the Arrow-side inverse).
 _BETA = (
     _N / 2 - 2 * _N ** 2 / 3 + 37 * _N ** 3 / 96 - _N ** 4 / 360 - 81 * _N ** 5 / 512 + 96199 * _N ** 6 / 604800,
     _N ** 2 / 48 + _N ** 3 / 15 - 437 * _N ** 4 / 1440 + 46 * _N ** 5 / 105 - 1118711 * _N ** 6 / 3870720,
@@ -212,31 +212,6 @@ def lonlat_to_utm_xy(lon, lat, zone, south) -> tuple[Column, Column]:
     return easting, northing
 
 
-def utm_xy_to_lonlat(x, y, zone, south) -> tuple[Column, Column]:
-    """Inverse UTM for one vertex: longitude and latitude in degrees."""
-    xi = (_col(y) - F.when(_col(south), F.lit(UTM_FALSE_NORTHING_SOUTH)).otherwise(F.lit(0.0))) / F.lit(UTM_K0 * _A)
-    eta = (_col(x) - F.lit(UTM_FALSE_EASTING)) / F.lit(UTM_K0 * _A)
-    xi_p = xi
-    eta_p = eta
-    for j, b in enumerate(_BETA, start=1):
-        xi_p = xi_p - F.lit(b) * F.sin(F.lit(2.0 * j) * xi) * F.cosh(F.lit(2.0 * j) * eta)
-        eta_p = eta_p - F.lit(b) * F.cos(F.lit(2.0 * j) * xi) * F.sinh(F.lit(2.0 * j) * eta)
-    tau_p = F.sin(xi_p) / F.sqrt(F.sinh(eta_p) * F.sinh(eta_p) + F.cos(xi_p) * F.cos(xi_p))
-    lam = F.atan2(F.sinh(eta_p), F.cos(xi_p))
-    # Newton iterations for tau from tau' (Karney 2011, eq. 19-21).
-    tau = tau_p
-    for _ in range(5):
-        sig = F.sinh(F.lit(_E) * F.atanh(F.lit(_E) * tau / F.sqrt(F.lit(1.0) + tau * tau)))
-        tau_i = tau * F.sqrt(F.lit(1.0) + sig * sig) - sig * F.sqrt(F.lit(1.0) + tau * tau)
-        dtau = (tau_p - tau_i) / F.sqrt(F.lit(1.0) + tau_i * tau_i) * (
-            F.lit(1.0) + F.lit(1.0 - _E * _E) * tau * tau
-        ) / (F.lit(1.0 - _E * _E) * F.sqrt(F.lit(1.0) + tau * tau))
-        tau = tau + dtau
-    lat = F.degrees(F.atan(tau))
-    lon = F.degrees(lam) + utm_central_meridian(zone)
-    return lon, lat
-
-
 def lonlat_to_utm(geom, zone, south) -> Column:
     """EPSG:4326 shape to WGS84 UTM ``zone`` (north or south), vertex by vertex."""
 
@@ -247,14 +222,6 @@ def lonlat_to_utm(geom, zone, south) -> Column:
     return map_vertices(geom, fn)
 
 
-def utm_to_lonlat(geom, zone, south) -> Column:
-    def fn(v):
-        lon, lat = utm_xy_to_lonlat(v.x, v.y, zone, south)
-        return _xy(lon, lat)
-
-    return map_vertices(geom, fn)
-
-
 def utm_zone_of(lon) -> Column:
     return (F.floor((_col(lon) + F.lit(180.0)) / F.lit(6.0)) + F.lit(1)).cast("long")
 
@@ -345,3 +312,12 @@ def parse_wkt_point(wkt) -> Column:
     m = F.regexp_extract(_col(wkt), r"^\s*(?i)POINT\s*\(\s*([-+0-9.eE]+)\s+([-+0-9.eE]+)", 1)
     n = F.regexp_extract(_col(wkt), r"^\s*(?i)POINT\s*\(\s*([-+0-9.eE]+)\s+([-+0-9.eE]+)", 2)
     return F.when(m != "", F.array(F.array(F.array(_xy(m.cast("double"), n.cast("double"))))))
+
+
+def wkt_bounds(wkt: str) -> tuple[float, float, float, float]:
+    """Box of the vertices of a WKT parameter (driver-side, for a literal)."""
+    import re
+
+    nums = [float(v) for v in re.findall(r"[-+]?\d+(?:\.\d*)?(?:[eE][-+]?\d+)?", wkt)]
+    xs, ys = nums[0::2], nums[1::2]
+    return min(xs), min(ys), max(xs), max(ys)

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import arrow_udf
 
 from inventa.functions import kernels as K
+from inventa.session import ship_package
 
 
 def _scalar(arr, default):
@@ -81,29 +82,35 @@ def _self_crossing_udf(g: pa.Array) -> pa.Array:
 
 def st_intersects(a, b, tol: float = 0.0) -> Column:
     """Closed areas of two shapes share a point (within ``tol``)."""
+    ship_package()
     return _intersects_udf(a, b, F.lit(float(tol)))
 
 
 def st_overlap_area(a, b) -> Column:
     """Area of the intersection of two polygonal shapes, holes excluded."""
+    ship_package()
     return _overlap_udf(a, b)
 
 
 def st_contains(p, f, tol: float = 0.0) -> Column:
     """``p`` contains ``f``: all of ``f`` in ``p``'s closed area, some of it inside."""
+    ship_package()
     return _contains_udf(p, f, F.lit(float(tol)))
 
 
 def st_distance_to_point(g, x, y) -> Column:
     """Planar distance from a point to a shape's closed area (0 inside)."""
+    ship_package()
     return _distance_udf(g, x, y)
 
 
 def st_covers_point(g, x, y) -> Column:
     """Point lies in the closed area of the shape (boundary included)."""
+    ship_package()
     return _point_in_udf(g, x, y)
 
 
 def st_self_crossing(g) -> Column:
     """Some ring has two non-adjacent edges sharing a point."""
+    ship_package()
     return _self_crossing_udf(g)

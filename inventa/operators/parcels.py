@@ -105,3 +105,14 @@ def unmatched_structures(structures: DataFrame, parcels: DataFrame, keys=("aoi_o
     keys = list(keys)
     have = parcels.where(F.col("geometry").isNotNull()).select(*keys, "parcel_id").distinct()
     return structures.join(have, keys + ["parcel_id"], "left_anti")
+
+
+def unmatched_counts(structures: DataFrame, parcels: DataFrame, keys=("aoi_ordinal",)) -> DataFrame:
+    """Per key: building rows, rows without a parcel with geometry, and their
+    percentage. The parcel side is reduced to distinct ids before the join."""
+    keys = list(keys)
+    have = (parcels.where(F.col("geometry").isNotNull() & F.col("parcel_id").isNotNull())
+            .select(*keys, "parcel_id").distinct().withColumn("_has", F.lit(True)))
+    j = structures.select(*keys, "parcel_id").join(have, keys + ["parcel_id"], "left")
+    g = j.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("_has").isNull()).alias("n_unmatched"))
+    return g.withColumn("unmatched_pct", F.lit(100.0) * F.col("n_unmatched") / F.col("n_rows"))

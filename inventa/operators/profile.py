@@ -135,8 +135,8 @@ def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
     ).cast("long")
     counts = binned.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
     grid = stats.where(F.col("lo").isNotNull()).select(
-        "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).cast("long").alias("bin")
-    )
+        "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin")
+    ).withColumn("bin", F.col("bin").cast("long"))
     return (
         grid.join(counts, "bin", "left")
         .select(
@@ -218,3 +218,28 @@ def parcel_feature_summary(features: DataFrame, parcels: DataFrame, layers=GROUN
         F.coalesce("n", F.lit(0)).cast("long").alias("n"),
         F.coalesce("area", F.lit(0.0)).alias("area"),
     )
+
+
+def attribute_screens() -> dict:
+    """Documented parcel screens: name -> condition (null never passes)."""
+    return {
+        "pool_and_solar": F.col("has_pool") & F.col("has_solar_panels_ground"),
+        "steep": F.col("parcel_steep_slope"),
+        "impervious": F.col("impervious_surface_pct") > 80,
+        "large": F.col("parcel_area") > 5000,
+        "matched": F.col("imagery_match_method").isin(*MATCH_WINDOWS),
+    }
+
+
+def filter_attributes(parcels: DataFrame, screens=None) -> DataFrame:
+    """Parcel rows passing each screen, one row per (screen, parcel row).
+
+    All screens are evaluated in one scan: each row yields the array of the
+    screens it passes, which is exploded.
+    """
+    conds = attribute_screens()
+    names = list(screens) if screens is not None else list(conds)
+    passing = F.filter(
+        F.array(*[F.when(F.coalesce(conds[n], F.lit(False)), F.lit(n)) for n in names]), lambda x: x.isNotNull()
+    )
+    return parcels.select(F.explode(passing).alias("screen"), "parcel_id", "region")

@@ -229,3 +229,18 @@ def cell_for(extent: float, target_cells: int = 16) -> float:
     if extent <= 0:
         return AOI_CELL_DEG
     return 2.0 ** math.floor(math.log2(extent / target_cells))
+
+
+def rows_meeting(layer: DataFrame, features: DataFrame, key: str, cell: float, tol: float) -> DataFrame:
+    """Rows of ``layer`` whose shape meets at least one feature, each row once
+    (repeated rows stay repeated). Rows sharing ``key`` share their shape.
+
+    The grid join finds candidate pairs; only the distinct keys with a hit
+    travel back, and a semi-join keeps the matching rows of ``layer``.
+    """
+    shapes = layer.select(key, "geometry", "xmin", "ymin", "xmax", "ymax")
+    feats = features.select("geometry", "xmin", "ymin", "xmax", "ymax")
+    pairs = box_pairs(shapes, feats, cell)
+    hit = pairs.where(U.st_intersects(F.col("l_geometry"), F.col("r_geometry"), tol)).select(
+        F.col("l_" + key).alias(key)).distinct()
+    return layer.join(hit, key, "left_semi")

@@ -1,0 +1,9 @@
+"""DuckDB SQL stating what some jobs return, over the input tables as views.
+
+Each statement is an independent formulation of a job's result, used by the
+test suite to check the Spark job. Jobs whose result needs exact polygon
+geometry have no statement here; they are checked against brute-force
+versions in the tests instead.
+"""
+
+ORACLE_SQL: dict[str, str] = {}

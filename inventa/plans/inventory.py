@@ -60,13 +60,20 @@ def load_aois(spark: SparkSession, root: str) -> DataFrame:
 
 
 def aoi_layers(spark: SparkSession, root: str, aois: DataFrame | None = None, with_roof: bool = True,
-               with_parcels: bool = True) -> AoiLayers:
+               with_parcels: bool = True, with_structures: bool = True) -> AoiLayers:
+    """The AOI list and the layers filtered to it (whole rows, one per AOI met).
+
+    The AOI boxes (one per AOI: a small list) are pushed to each scan as
+    range predicates on the stored bounds before the exact test.
+    """
     aois = aois if aois is not None else load_aois(spark, root)
     boxes = S.aoi_box_list(aois)
     if not boxes:
         raise ValueError("no area of interest found in the catalogue or the KML files")
-    st = S.prefilter_aoi_boxes(read_table(spark, root, "structures").select(*STRUCTURE_COLS), boxes, metres=True)
-    s_in = S.filter_by_aoi(st, aois, metres=True, boxes=boxes)
+    s_in = None
+    if with_structures:
+        st = S.prefilter_aoi_boxes(read_table(spark, root, "structures").select(*STRUCTURE_COLS), boxes, metres=True)
+        s_in = S.filter_by_aoi(st, aois, metres=True, boxes=boxes)
     p_in = None
     if with_parcels:
         pa = read_table(spark, root, "parcels").where(F.col("geometry").isNotNull())
@@ -182,7 +189,8 @@ def to_inventory(rows: DataFrame, meta: DataFrame, profile: DeliveryProfile = De
     return j.select("aoi_ordinal", *cols, "geometry")
 
 
-def inventory_rows(layers: AoiLayers, dedup: bool = True, regularize: bool = False, reg_params=None) -> DataFrame:
+def inventory_rows(layers: AoiLayers, dedup: bool = True, regularize: bool = False, reg_params=None,
+                   flags: bool = True) -> DataFrame:
     """Joined, deduplicated building rows ready for :func:`to_inventory`.
 
     Dedup uses the raw footprint; the roof flags use the final (possibly
@@ -202,6 +210,9 @@ def inventory_rows(layers: AoiLayers, dedup: bool = True, regularize: bool = Fal
         from inventa.operators import regularize as REG
 
         kept = REG.regularize_in_aois(kept, reg_params)
+    kept = kept.withColumn("geom_type", F.when(F.size("geometry") > 1, "MultiPolygon").otherwise("Polygon"))
+    if not flags:
+        return kept
     kept = kept.withColumns(G.bounds("geometry"))
     flags = S.flag_features(kept.select("aoi_ordinal", "structure_id", "geometry", "xmin", "ymin", "xmax", "ymax"),
                             layers.roof_features, FLAG_LAYERS)
@@ -220,3 +231,130 @@ def legacy_rows(layers: AoiLayers) -> DataFrame:
     )
     flags = S.flag_features(b, layers.roof_features, FLAG_LAYERS)
     return b.join(flags, ["aoi_ordinal", "structure_id"], "left")
+
+
+def extract_inventory(spark: SparkSession, root: str, dedup: bool = True, regularize: bool = True,
+                      profile: DeliveryProfile = DeliveryProfile(), layers: AoiLayers | None = None) -> DataFrame:
+    """The 75-column inventory of every AOI, keyed by ``aoi_ordinal``."""
+    lay = layers or aoi_layers(spark, root)
+    rows = inventory_rows(lay, dedup=dedup, regularize=regularize)
+    return to_inventory(rows, A.aoi_metadata(lay.aois), profile)
+
+
+# --- per-AOI reports --------------------------------------------------------------
+
+
+def _pair_multiplicity(s_in: DataFrame, p_in: DataFrame) -> DataFrame:
+    """Building rows of each AOI with ``m``: the number of AOI parcel rows
+    (with geometry) of the same non-null parcel_id; 0 when none. The parcel
+    side is aggregated before the join, so no pairs are materialised."""
+    pk = (p_in.where(F.col("geometry").isNotNull() & F.col("parcel_id").isNotNull())
+          .groupBy("aoi_ordinal", "parcel_id").agg(F.count(F.lit(1)).alias("m")))
+    s = s_in.select("aoi_ordinal", "structure_id", "parcel_id")
+    return s.join(pk, ["aoi_ordinal", "parcel_id"], "left").withColumn("m", F.coalesce("m", F.lit(0)).cast("long"))
+
+
+def building_funnel(layers: AoiLayers) -> DataFrame:
+    """Per AOI with buildings: rows in it, rows without a parcel, building /
+    parcel pairs, buildings kept after dedup and rows removed as duplicates.
+
+    Every building with at least one pair is kept exactly once, so the counts
+    need no overlap areas: one join to per-parcel counts and two aggregates.
+    """
+    rows = _pair_multiplicity(layers.structures, layers.parcels)
+    per_b = rows.groupBy("aoi_ordinal", "structure_id").agg(
+        F.count(F.lit(1)).alias("r"), F.count_if(F.col("m") == 0).alias("u"), F.sum("m").alias("p"))
+    g = per_b.groupBy("aoi_ordinal").agg(
+        F.sum("r").alias("n_in"), F.sum("u").alias("n_unmatched"), F.sum("p").alias("n_pairs"),
+        F.count_if(F.col("p") > 0).alias("n_kept"))
+    return g.select(
+        "aoi_ordinal", F.col("n_in").cast("long").alias("n_in"), F.col("n_unmatched").cast("long").alias("n_unmatched"),
+        F.col("n_pairs").cast("long").alias("n_pairs"), F.col("n_kept").cast("long").alias("n_kept"),
+        (F.col("n_pairs") - F.col("n_kept")).cast("long").alias("n_duplicates"),
+        F.when(F.col("n_pairs") > 0, F.lit(100.0) * (F.col("n_pairs") - F.col("n_kept")) / F.col("n_pairs"))
+        .alias("duplicate_pct"),
+    )
+
+
+def extraction_funnel(layers: AoiLayers, routes: DataFrame, structures: DataFrame) -> DataFrame:
+    """The building funnel with the rows loaded from each AOI's routed states
+    first, and percentages: unmatched over rows in the AOI, duplicates over
+    pairs, written over rows in the AOI."""
+    loaded = structures.groupBy("region").agg(F.count(F.lit(1)).alias("n"))
+    per_aoi = routes.join(F.broadcast(loaded), "region").groupBy("aoi_ordinal").agg(F.sum("n").alias("n_loaded"))
+    f = building_funnel(layers)
+    all_aois = layers.aois.select("aoi_ordinal", "name")
+    j = all_aois.join(per_aoi, "aoi_ordinal", "left").join(f, "aoi_ordinal", "left")
+    z = {c: F.coalesce(c, F.lit(0)).cast("long") for c in ("n_loaded", "n_in", "n_unmatched", "n_pairs", "n_kept",
+                                                           "n_duplicates")}
+    j = j.withColumns(z)
+    return j.select(
+        "aoi_ordinal", "name", "n_loaded", "n_in", "n_unmatched", "n_pairs", "n_duplicates",
+        F.col("n_kept").alias("n_written"),
+        F.when(F.col("n_in") > 0, F.lit(100.0) * F.col("n_unmatched") / F.col("n_in")).alias("unmatched_pct"),
+        F.when(F.col("n_pairs") > 0, F.lit(100.0) * F.col("n_duplicates") / F.col("n_pairs")).alias("duplicate_pct"),
+        F.when(F.col("n_in") > 0, F.lit(100.0) * F.col("n_kept") / F.col("n_in")).alias("written_pct"),
+    )
+
+
+def event_exposure(layers: AoiLayers) -> DataFrame:
+    """Per catalogue AOI: deduplicated buildings, primary ones, ones with
+    solar panels, and parcels with pools (count and pool area)."""
+    s_in, p_in = layers.structures, layers.parcels
+    best = P.dedup_best_parcel(P.join_parcels(s_in, p_in))
+    prim = s_in.groupBy("aoi_ordinal", "structure_id", "parcel_id", F.col("region").alias("structure_region")).agg(
+        F.bool_or(F.coalesce("is_primary", F.lit(False))).alias("_primary"))
+    flags = flag_roof_features(s_in, layers.roof_features).select("aoi_ordinal", "structure_id", "has_solar")
+    b = best.join(prim, ["aoi_ordinal", "structure_id", "parcel_id", "structure_region"], "left").join(
+        flags, ["aoi_ordinal", "structure_id"], "left")
+    bcount = b.groupBy("aoi_ordinal").agg(
+        F.count(F.lit(1)).alias("n_buildings"),
+        F.count_if(F.coalesce("_primary", F.lit(False))).alias("n_primary"),
+        F.count_if(F.coalesce("has_solar", F.lit(False))).alias("n_solar"))
+    pools = p_in.where(F.coalesce("has_pool", F.lit(False))).groupBy("aoi_ordinal", "parcel_id").agg(
+        F.min_by("pools_total_area", F.when(F.col("pools_total_area").isNotNull(), F.col("region"))).alias("a"))
+    pcount = pools.groupBy("aoi_ordinal").agg(F.count(F.lit(1)).alias("n_pool_parcels"), F.sum("a").alias("pool_area"))
+    cat = layers.aois.where(F.col("source_type") == "API").select("aoi_ordinal", F.col("collection_id").alias("event_id"))
+    out = cat.join(bcount, "aoi_ordinal", "left").join(pcount, "aoi_ordinal", "left")
+    return out.select(
+        "aoi_ordinal", "event_id",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("n_buildings", "n_primary", "n_solar",
+                                                               "n_pool_parcels")],
+        F.coalesce("pool_area", F.lit(0.0)).alias("pool_area"),
+    )
+
+
+def roof_mix(layers: AoiLayers) -> DataFrame:
+    """Per AOI, deduplicated buildings by recoded roof material and shape."""
+    best = P.dedup_best_parcel(P.join_parcels(layers.structures, layers.parcels),
+                               carry=("roof_material_majority", "roof_shape_majority"))
+    g = best.groupBy(
+        "aoi_ordinal",
+        R.roof_material("roof_material_majority").alias("roof_material"),
+        R.roof_shape("roof_shape_majority").alias("roof_shape"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    tot = g.groupBy("aoi_ordinal").agg(F.sum("n").alias("_t"))
+    return g.join(tot, "aoi_ordinal").select(
+        "aoi_ordinal", "roof_material", "roof_shape", "n", (F.lit(100.0) * F.col("n") / F.col("_t")).alias("pct"))
+
+
+def to_annotation(s_in: DataFrame, aois: DataFrame) -> DataFrame:
+    """Reviewer annotation layer: one row per AOI building, damage flags false,
+    placeholders null, the footprint promoted to MultiPolygon."""
+    b = buildings_of(s_in)
+    meta = F.broadcast(aois.select("aoi_ordinal", "name", "collection_id"))
+    j = b.join(meta, "aoi_ordinal")
+    ns = F.lit(None).cast("string")
+    return j.select(
+        "aoi_ordinal",
+        F.col("structure_id").alias("PEID"),
+        F.lit(A.DELIVERY_LAYER).alias("LAYERNAME"),
+        F.coalesce("collection_id", "name").alias("CAPTURE_PROJECT"),
+        F.col("name").alias("CHILD_AOI"),
+        F.lit(False).alias("ROOFSOLARPANELDAMAGE"),
+        F.lit(False).alias("ROOFWATERHEATERDAMAGE"),
+        ns.alias("ROOFTOPGEO"), ns.alias("PARCELWKT"), ns.alias("ROOFSOLAR"), ns.alias("ROOFWATERHEATER"),
+        F.lit(None).cast("double").alias("TARPONROOF"),
+        F.lit("MultiPolygon").alias("geom_type"),
+        "geometry",
+    )

@@ -64,3 +64,43 @@ def local_fs_path(path: str) -> str:
 
 def exists_local(path: str) -> bool:
     return is_local_path(path) and os.path.exists(local_fs_path(path))
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession | None = None) -> None:
+    """Make this package importable in Python workers (once per context).
+
+    The package is zipped under the shared checkpoint folder and added with
+    ``addPyFile``. When that folder is not a local path (a cluster store),
+    the package is expected to be installed on the executors already, as it
+    is when jobs are submitted with ``--py-files``.
+    """
+    import zipfile
+
+    spark = spark or SparkSession.getActiveSession()
+    if spark is None:
+        return
+    sc = spark.sparkContext
+    key = id(sc._jsc)
+    if key in _SHIPPED:
+        return
+    base = ensure_checkpoint_dir(spark)
+    if not is_local_path(base):
+        _SHIPPED.add(key)
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target_dir = os.path.join(local_fs_path(base), "inventa-py", uuid.uuid4().hex[:12])
+    os.makedirs(target_dir, exist_ok=True)
+    target = os.path.join(target_dir, "inventa.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as z:
+        for dirpath, _, files in os.walk(pkg):
+            if "__pycache__" in dirpath:
+                continue
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(target)
+    _SHIPPED.add(key)

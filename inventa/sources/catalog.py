@@ -233,3 +233,32 @@ def event_summary(catalog: DataFrame) -> DataFrame:
         )
         .orderBy(F.col("latest_capture").desc_nulls_last(), "event_name")
     )
+
+
+def search_catalog(spark, files: DataFrame, wkt: str, layers=EVENT_LAYERS, max_records: int = 1000) -> DataFrame:
+    """Listings of the newest snapshot in ``layers`` whose polygon meets the
+    search polygon (WKT, lon/lat, planar), newest capture first, capped at
+    ``max_records`` (the cap is the feature: it is the search's record limit).
+    """
+    from inventa.functions import udfs as U
+
+    flat = flatten_catalog_features(newest_parseable(files)).where(
+        F.col("layer").isin(list(layers)) & F.col("geom_type").isin("Polygon", "MultiPolygon"))
+    x0, y0, x1, y1 = G.wkt_bounds(wkt)
+    cand = flat.withColumns(G.bounds("geometry")).where(
+        (F.col("xmax") >= x0) & (F.col("xmin") <= x1) & (F.col("ymax") >= y0) & (F.col("ymin") <= y1))
+    cand = cand.withColumn("_s", G.parse_wkt_polygon(F.lit(wkt)))
+    hit = cand.where(U.st_intersects(F.col("geometry"), F.col("_s"), 0.0))
+    return hit.select("collection", "layer", "last_capture_date").orderBy(
+        F.col("last_capture_date").desc_nulls_last(), F.col("collection").asc_nulls_last(),
+        F.col("layer").asc_nulls_last()).limit(int(max_records))
+
+
+def snapshot_listings(files: DataFrame) -> DataFrame:
+    """Each snapshot's first listing per named polygon collection, stamped with
+    its file's fetch time (``last_fetched`` and ``first_seen`` both start as it)."""
+    first = first_listing(flatten_catalog_features(files))
+    return first.select(
+        "collection", "layer", "event_id", "event_name", "avg_gsd", "first_capture_date", "last_capture_date",
+        F.col("fetched_at").alias("last_fetched"), F.col("fetched_at").alias("first_seen"), "file_name",
+    )

@@ -52,3 +52,34 @@ def scan_regions(spark: SparkSession, root: str, regions) -> DataFrame:
 
 
 ALL_STATES = tuple(r for r, *_ in STATE_BOXES)
+
+
+# Grid step (degrees) of the spatial sort key used when consolidating.
+SORT_CELL_DEG = 0.01
+
+
+def spatial_key(cell: float = SORT_CELL_DEG) -> F.Column:
+    """Row-major grid cell of the box's lower-left corner: rows that sort
+    together lie together, so Parquet row-group bounds stay tight."""
+    return F.floor(F.col("ymin") / cell) * F.lit(1_000_000) + F.floor(F.col("xmin") / cell)
+
+
+def merge_chunks(spark: SparkSession, features: DataFrame, out: str, partitions: int | None = None) -> DataFrame:
+    """Write a layer consolidated by state and sorted spatially, then count
+    rows before and distinct features after per state and layer.
+
+    A range partitioning on (region, spatial key) gives output files that
+    each cover one compact area of one state.
+    """
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    k = features.withColumn("_sk", spatial_key())
+    (k.repartitionByRange(n, "region", "_sk").sortWithinPartitions("region", "_sk").drop("_sk")
+     .write.mode("overwrite").partitionBy("region").parquet(out))
+    after = spark.read.parquet(out).groupBy("region", "layer").agg(F.count_distinct("feature_id").alias("n_after"))
+    before = features.groupBy("region", "layer").agg(F.count(F.lit(1)).alias("n_before"))
+    j = before.join(after, ["region", "layer"], "full")
+    return j.select(
+        "region", "layer",
+        F.coalesce("n_before", F.lit(0)).cast("long").alias("n_before"),
+        F.coalesce("n_after", F.lit(0)).cast("long").alias("n_after"),
+    ).withColumn("n_lost", F.col("n_before") - F.col("n_after")).withColumn("ok", F.col("n_lost") == 0)

@@ -82,9 +82,12 @@ def all_vertices(geom) -> Column:
 def bounds(geom) -> dict[str, Column]:
     """Box of all vertices as four columns."""
     vs = all_vertices(geom)
-    xs = F.transform(vs, lambda v: v.x)
-    ys = F.transform(vs, lambda v: v.y)
-    return {"xmin": F.array_min(xs), "ymin": F.array_min(ys), "xmax": F.array_max(xs), "ymax": F.array_max(ys)}
+    return {
+        "xmin": F.array_min(F.transform(vs, lambda v: v.x)),
+        "ymin": F.array_min(F.transform(vs, lambda v: v.y)),
+        "xmax": F.array_max(F.transform(vs, lambda v: v.x)),
+        "ymax": F.array_max(F.transform(vs, lambda v: v.y)),
+    }
 
 
 def with_bounds(df, geom="geometry"):
@@ -123,41 +126,57 @@ def ring_signed_area(ring) -> Column:
     return _ring_sums(_col(ring)).a2 / F.lit(2.0)
 
 
+def let(expr: Column, fn) -> Column:
+    """Evaluate ``expr`` once and pass it to ``fn`` as a lambda variable, so
+    that ``fn`` may refer to it several times without copying the expression
+    (higher-order functions get no common-subexpression elimination)."""
+    return F.element_at(F.transform(F.array(expr), fn), 1)
+
+
+def _ring_stats(geom: Column) -> Column:
+    """Flat array of per-ring summaries: twice the signed area and moments
+    (``s``), the ring's first vertex (``o``) and +1 for shells, -1 for holes
+    (``w``). Each ring's sums are computed exactly once."""
+    return F.flatten(F.transform(geom, lambda part: F.transform(
+        part, lambda r, i: F.struct(
+            _ring_sums(r).alias("s"), r[0].alias("o"), F.when(i == 0, F.lit(1.0)).otherwise(F.lit(-1.0)).alias("w")))))
+
+
 def area(geom) -> Column:
     """Planar shoelace area summed over parts, holes subtracted."""
-    per_part = F.transform(
-        _col(geom),
-        lambda part: F.aggregate(
-            F.transform(part, lambda r, i: F.when(i == 0, F.abs(ring_signed_area(r))).otherwise(-F.abs(ring_signed_area(r)))),
-            F.lit(0.0),
-            lambda acc, v: acc + v,
-        ),
-    )
-    return F.aggregate(per_part, F.lit(0.0), lambda acc, v: acc + v)
+    return F.aggregate(_ring_stats(_col(geom)), F.lit(0.0), lambda acc, t: acc + t.w * F.abs(t.s.a2) / F.lit(2.0))
 
 
 def centroid(geom) -> Column:
     """Area-weighted centroid, holes subtracted, as struct(x, y); null for zero area."""
+    zero = F.struct(F.lit(0.0).alias("w"), F.lit(0.0).alias("wx"), F.lit(0.0).alias("wy"))
 
-    def ring_terms(r, i):
-        s = _ring_sums(r)
-        w = F.when(i == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
-        sign = F.signum(s.a2)
-        wa = w * F.abs(s.a2) / F.lit(2.0)
+    def step(acc, t):
+        wa = t.w * F.abs(t.s.a2) / F.lit(2.0)
+        sg = t.w * F.signum(t.s.a2) / F.lit(6.0)
         return F.struct(
-            wa.alias("w"),
-            (wa * r[0].x + w * sign * s.mx / F.lit(6.0)).alias("wx"),
-            (wa * r[0].y + w * sign * s.my / F.lit(6.0)).alias("wy"),
+            (acc.w + wa).alias("w"),
+            (acc.wx + wa * t.o.x + sg * t.s.mx).alias("wx"),
+            (acc.wy + wa * t.o.y + sg * t.s.my).alias("wy"),
         )
 
-    terms = F.flatten(F.transform(_col(geom), lambda part: F.transform(part, ring_terms)))
+    tot = F.aggregate(_ring_stats(_col(geom)), zero, step)
+    return let(tot, lambda t: F.when(t.w != 0, F.struct((t.wx / t.w).alias("x"), (t.wy / t.w).alias("y"))))
+
+
+def area_and_centroid(geom) -> Column:
+    """struct(area, x, y) in one pass over the rings."""
     zero = F.struct(F.lit(0.0).alias("w"), F.lit(0.0).alias("wx"), F.lit(0.0).alias("wy"))
-    tot = F.aggregate(
-        terms,
-        zero,
-        lambda acc, t: F.struct((acc.w + t.w).alias("w"), (acc.wx + t.wx).alias("wx"), (acc.wy + t.wy).alias("wy")),
-    )
-    return F.when(tot.w != 0, F.struct((tot.wx / tot.w).alias("x"), (tot.wy / tot.w).alias("y")))
+
+    def step(acc, t):
+        wa = t.w * F.abs(t.s.a2) / F.lit(2.0)
+        sg = t.w * F.signum(t.s.a2) / F.lit(6.0)
+        return F.struct((acc.w + wa).alias("w"), (acc.wx + wa * t.o.x + sg * t.s.mx).alias("wx"),
+                        (acc.wy + wa * t.o.y + sg * t.s.my).alias("wy"))
+
+    tot = F.aggregate(_ring_stats(_col(geom)), zero, step)
+    return let(tot, lambda t: F.struct(t.w.alias("area"), F.when(t.w != 0, t.wx / t.w).alias("x"),
+                                       F.when(t.w != 0, t.wy / t.w).alias("y")))
 
 
 def shell_vertex_count(geom, geom_type) -> Column:

@@ -50,6 +50,31 @@ def decode_geoms(arr) -> list:
     return out
 
 
+def encode_geoms(geoms) -> pa.Array:
+    """Encode Python shapes (or None) as an Arrow ``list<list<list<struct<x,y>>>>``
+    column, built from flat buffers rather than per-vertex objects."""
+    import numpy as np
+
+    po, ro, vo = [0], [0], [0]
+    xs, ys, valid = [], [], []
+    for g in geoms:
+        valid.append(g is not None)
+        if g is not None:
+            for part in g:
+                for rx, ry in part:
+                    xs.extend(rx)
+                    ys.extend(ry)
+                    vo.append(len(xs))
+                ro.append(len(vo) - 1)
+        po.append(len(ro) - 1)
+    pt = pa.StructArray.from_arrays([pa.array(np.asarray(xs, dtype=float)), pa.array(np.asarray(ys, dtype=float))],
+                                    names=["x", "y"])
+    rings = pa.ListArray.from_arrays(pa.array(vo, type=pa.int32()), pt)
+    parts = pa.ListArray.from_arrays(pa.array(ro, type=pa.int32()), rings)
+    mask = pa.array([not v for v in valid], type=pa.bool_())
+    return pa.ListArray.from_arrays(pa.array(po, type=pa.int32()), parts, mask=mask)
+
+
 def bbox(geom):
     xmin = ymin = math.inf
     xmax = ymax = -math.inf

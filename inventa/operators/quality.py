@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inventa.functions import udfs as U
+from inventa.session import spread
 
 WEB_MERCATOR_LIMIT = 20037508.3428
 
@@ -44,7 +45,7 @@ def geometry_rule_flags(layer: DataFrame, metres: bool, allow_points: bool = Fal
 def check_geometry(layer: DataFrame, name: str, metres: bool, allow_points: bool = False) -> DataFrame:
     """One row of rule-violation counts for a layer. The pairwise edge test
     runs only on rows with a ring long enough to cross itself."""
-    f = geometry_rule_flags(layer, metres, allow_points)
+    f = spread(geometry_rule_flags(layer, metres, allow_points))
     crossing = F.when(F.col("_may_cross"), U.st_self_crossing(F.col("geometry"))).otherwise(F.lit(False))
     return f.agg(
         F.lit(name).alias("layer_table"),

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from inventa.functions import geometry as G
 from inventa.functions import udfs as U
+from inventa.session import spread
 
 # Default grid cell sizes: AOIs are large polygons, features are small.
 AOI_CELL_DEG = 0.05
@@ -144,6 +145,7 @@ def filter_by_aoi(layer: DataFrame, aois: DataFrame, metres: bool = False, cell:
     pairs = pairs.withColumnRenamed("r_aoi_ordinal", "aoi_ordinal").drop("r_xmin", "r_ymin", "r_xmax", "r_ymax")
     if metres:
         pairs = pairs.withColumn("l_geometry", G.mercator_to_lonlat("l_geometry"))
+    pairs = spread(pairs, "aoi_ordinal", "l_xmin", "l_ymin")
     shapes = F.broadcast(aois.select("aoi_ordinal", F.col("geometry").alias("_aoi_geom")))
     pairs = pairs.join(shapes, "aoi_ordinal")
     hit = pairs.where(U.st_intersects(F.col("l_geometry"), F.col("_aoi_geom"), tol)).drop("_aoi_geom")
@@ -213,7 +215,7 @@ def near_point(layer: DataFrame, x: float, y: float, radius: float) -> DataFrame
     The box expanded by the radius is pushed to the scan first; the exact
     distance runs only on rows inside it.
     """
-    cand = layer.where(
+    cand = spread(layer).where(
         F.col("geometry").isNotNull()
         & (F.col("xmin") <= x + radius)
         & (F.col("xmax") >= x - radius)

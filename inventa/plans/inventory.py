@@ -19,6 +19,7 @@ from inventa.functions import recode as R
 from inventa.operators import parcels as P
 from inventa.operators import spatial as S
 from inventa.sources import aois as A
+from inventa.session import materialize
 from inventa.sources.tables import read_table
 
 STRUCTURE_COLS = (
@@ -97,16 +98,15 @@ def buildings_of(s_in: DataFrame) -> DataFrame:
 
 def flag_roof_features(s_in: DataFrame, r_in: DataFrame) -> DataFrame:
     """Per AOI building: any solar panel / pool heater meeting its footprint."""
-    return S.flag_features(buildings_of(s_in), r_in, FLAG_LAYERS)
+    return S.flag_features(materialize(buildings_of(s_in), "aoi-buildings"), r_in, FLAG_LAYERS)
 
 
 def inventory_core(layers: AoiLayers) -> DataFrame:
     """Each building once per AOI with best parcel, overlap and roof flags
-    against the raw footprint."""
-    pairs = P.join_parcels(layers.structures, layers.parcels)
-    best = P.dedup_best_parcel(pairs)
-    flags = flag_roof_features(layers.structures, layers.roof_features)
-    return best.join(flags, ["aoi_ordinal", "structure_id"], "left").select(
+    against the raw footprint. Buildings without a parcel are dropped
+    before flagging, so the flags are computed for kept buildings only."""
+    rows = inventory_rows(layers, regularize=False)
+    return rows.select(
         "aoi_ordinal", "structure_id", "parcel_id", F.col("structure_region").alias("region"), "overlap",
         F.coalesce("has_solar", F.lit(False)).alias("has_solar"),
         F.coalesce("has_heater", F.lit(False)).alias("has_heater"),
@@ -209,11 +209,11 @@ def inventory_rows(layers: AoiLayers, dedup: bool = True, regularize: bool = Fal
     if regularize:
         from inventa.operators import regularize as REG
 
-        kept = REG.regularize_in_aois(kept, reg_params)
+        kept = REG.regularize_in_aois(materialize(kept, "inventory-dedup"), reg_params)
     kept = kept.withColumn("geom_type", F.when(F.size("geometry") > 1, "MultiPolygon").otherwise("Polygon"))
     if not flags:
         return kept
-    kept = kept.withColumns(G.bounds("geometry"))
+    kept = materialize(kept.withColumns(G.bounds("geometry")), "inventory-kept")
     flags = S.flag_features(kept.select("aoi_ordinal", "structure_id", "geometry", "xmin", "ymin", "xmax", "ymax"),
                             layers.roof_features, FLAG_LAYERS)
     return kept.join(flags, ["aoi_ordinal", "structure_id"], "left")
@@ -300,7 +300,7 @@ def extraction_funnel(layers: AoiLayers, routes: DataFrame, structures: DataFram
 def event_exposure(layers: AoiLayers) -> DataFrame:
     """Per catalogue AOI: deduplicated buildings, primary ones, ones with
     solar panels, and parcels with pools (count and pool area)."""
-    s_in, p_in = layers.structures, layers.parcels
+    s_in, p_in = materialize(layers.structures, "aoi-structures"), layers.parcels
     best = P.dedup_best_parcel(P.join_parcels(s_in, p_in))
     prim = s_in.groupBy("aoi_ordinal", "structure_id", "parcel_id", F.col("region").alias("structure_region")).agg(
         F.bool_or(F.coalesce("is_primary", F.lit(False))).alias("_primary"))

@@ -260,11 +260,10 @@ def run_reproject_structures(spark: SparkSession, root: str) -> DataFrame:
 def run_measure_structures(spark: SparkSession, root: str) -> DataFrame:
     s = _t(spark, root, "structures").select("structure_id", "parcel_id", "region", "geom_type", "geometry")
     d = s.withColumn("geometry", G.mercator_to_lonlat("geometry"))
-    c = G.centroid("geometry")
-    return d.select(
-        "structure_id", "parcel_id", "region", G.area("geometry").alias("area"),
-        c.x.alias("cx"), c.y.alias("cy"), G.shell_vertex_count("geometry", "geom_type").alias("n_vertices"),
-    )
+    m = d.select("structure_id", "parcel_id", "region", G.area_and_centroid("geometry").alias("m"),
+                 G.shell_vertex_count("geometry", "geom_type").alias("n_vertices"))
+    return m.select("structure_id", "parcel_id", "region", F.col("m.area").alias("area"), F.col("m.x").alias("cx"),
+                    F.col("m.y").alias("cy"), "n_vertices")
 
 
 def run_filter_attributes(spark: SparkSession, root: str, screens=None) -> DataFrame:

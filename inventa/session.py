@@ -21,6 +21,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -104,3 +105,28 @@ def ship_package(spark: SparkSession | None = None) -> None:
                     z.write(full, os.path.relpath(full, os.path.dirname(pkg)))
     sc.addPyFile(target)
     _SHIPPED.add(key)
+
+
+def spread(df, *keys: str):
+    """Spread rows over at least the cluster's default parallelism before a
+    Python-heavy step. Box pruning leaves an area's candidates in the few
+    files that hold it, so without this the exact geometry runs in a handful
+    of tasks. When the input already has enough partitions nothing changes
+    (no shuffle is added). ``keys`` make the hash placement deterministic.
+    """
+    sc = df.sparkSession.sparkContext
+    n = sc.defaultParallelism
+    if df.rdd.getNumPartitions() >= n:
+        return df
+    return df.repartition(n, *keys) if keys else df.repartition(n)
+
+
+def materialize(df, name: str):
+    """Write ``df`` as a Parquet table under the shared checkpoint folder and
+    read it back: a lineage cut for results used more than once, so their
+    upstream (Python geometry included) runs once, and a lost executor
+    costs a re-read rather than a recomputation."""
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

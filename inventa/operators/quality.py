@@ -83,7 +83,7 @@ NULL_SCORES = ("TRAMPSCR", "DECKSCR", "POOLSCR", "ENCLOSUSCR", "SPORTSCR", "ROOF
 
 def check_contract(inventory: DataFrame, expected_columns: int = 75) -> DataFrame:
     """Rows breaking each delivery rule, one row per rule."""
-    cols = [c for c in inventory.columns if c not in ("aoi_ordinal", "geometry")]
+    cols = [c for c in inventory.columns if c != "aoi_ordinal"]
 
     def q(c):
         return F.col(f"`{c}`")

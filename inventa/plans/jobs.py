@@ -495,7 +495,9 @@ def run_aoi_roof_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def run_to_annotation(spark: SparkSession, root: str) -> DataFrame:
     lay = INV.aoi_layers(spark, root, with_roof=False, with_parcels=False)
-    return INV.to_annotation(lay.structures, lay.aois)
+    return INV.to_annotation(lay.structures, lay.aois).select(
+        "aoi_ordinal", "PEID", "LAYERNAME", "CAPTURE_PROJECT", "CHILD_AOI", "ROOFSOLARPANELDAMAGE",
+        "ROOFWATERHEATERDAMAGE", "TARPONROOF", "geom_type")
 
 
 def run_utm_zone_by_aoi(spark: SparkSession, root: str) -> DataFrame:

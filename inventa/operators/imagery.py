@@ -47,7 +47,8 @@ def match_imagery(parcels: DataFrame, collections: DataFrame, windows=WINDOWS) -
         "collection", "geometry", "xmin", "ymin", "xmax", "ymax",
         F.to_date("first_capture_date").alias("first"), F.to_date("last_capture_date").alias("last"),
     )
-    pairs = spread(S.box_pairs(pts, coll, COLLECTION_CELL_DEG, broadcast_right=True), "l_parcel_id")
+    small = S._estimate_cells(coll, COLLECTION_CELL_DEG) <= S.BROADCAST_CELL_LIMIT
+    pairs = spread(S.box_pairs(pts, coll, COLLECTION_CELL_DEG, broadcast_right=small), "l_parcel_id")
     pairs = pairs.where(U.st_covers_point(F.col("r_geometry"), F.col("l_x"), F.col("l_y")))
     d, first, last = F.col("l_d"), F.col("r_first"), F.col("r_last")
     gap = F.when(d < first, F.datediff(first, d)).when(d > last, F.datediff(d, last)).otherwise(F.lit(0))

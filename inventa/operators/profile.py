@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from inventa.operators.stats import exact_medians
+
 PARCEL_FLAG_COLUMNS = (
     "has_pool", "has_trampoline", "has_wooden_deck", "has_enclosure", "has_tennis_court",
     "has_basketball_court", "has_sport_pitch", "has_shed", "has_garage", "has_adu",
@@ -70,19 +72,26 @@ def parcel_profile(parcels: DataFrame) -> DataFrame:
     a = _nan_to_null("parcel_area")
     imp = _nan_to_null("impervious_surface_pct")
     sl = _nan_to_null("ground_slope")
-    return parcels.groupBy("region").agg(
+    g = parcels.groupBy("region").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(a).alias("area_mean"),
-        F.median(a).alias("area_median"),
         F.min(a).alias("area_min"),
         F.max(a).alias("area_max"),
         F.stddev_samp(a).alias("area_std"),
         F.avg(imp).alias("impervious_mean"),
-        F.median(imp).alias("impervious_median"),
         F.avg(sl).alias("slope_mean"),
-        F.median(sl).alias("slope_median"),
         F.count_if(F.coalesce("parcel_steep_slope", F.lit(False))).alias("n_steep"),
-        F.count_distinct("imagery_collection_name").alias("n_collections"),
+    )
+    # Distinct collections: de-duplicate (region, name) first, so no group
+    # keeps a set of every name it has seen.
+    nc = parcels.where(F.col("imagery_collection_name").isNotNull()).select(
+        "region", "imagery_collection_name").distinct().groupBy("region").agg(F.count(F.lit(1)).alias("n_collections"))
+    med = exact_medians(parcels, ["region"], {"area_median": a, "impervious_median": imp, "slope_median": sl})
+    j = g.join(med, "region", "left").join(nc, "region", "left")
+    return j.select(
+        "region", "n", "area_mean", "area_median", "area_min", "area_max", "area_std", "impervious_mean",
+        "impervious_median", "slope_mean", "slope_median", "n_steep",
+        F.coalesce("n_collections", F.lit(0)).cast("long").alias("n_collections"),
     )
 
 

@@ -14,6 +14,8 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from inventa.functions import geosql as GS
+
 # WGS84 / Web Mercator sphere radius in metres.
 EARTH_RADIUS = 6378137.0
 # WGS84 flattening.
@@ -55,11 +57,15 @@ def lat_to_mercator_y(lat) -> Column:
 
 def mercator_to_lonlat(geom) -> Column:
     """EPSG:3857 metres to EPSG:4326 degrees, vertex by vertex."""
+    if isinstance(geom, str):
+        return F.expr(GS.mercator_to_lonlat(GS.ident(geom)))
     return map_vertices(geom, lambda v: _xy(mercator_x_to_lon(v.x), mercator_y_to_lat(v.y)))
 
 
 def lonlat_to_mercator(geom) -> Column:
     """EPSG:4326 degrees to EPSG:3857 metres, vertex by vertex."""
+    if isinstance(geom, str):
+        return F.expr(GS.lonlat_to_mercator(GS.ident(geom)))
     return map_vertices(geom, lambda v: _xy(lon_to_mercator_x(v.x), lat_to_mercator_y(v.y)))
 
 
@@ -81,6 +87,8 @@ def all_vertices(geom) -> Column:
 
 def bounds(geom) -> dict[str, Column]:
     """Box of all vertices as four columns."""
+    if isinstance(geom, str):
+        return {k: F.expr(v) for k, v in GS.bounds(GS.ident(geom)).items()}
     vs = all_vertices(geom)
     return {
         "xmin": F.array_min(F.transform(vs, lambda v: v.x)),
@@ -144,11 +152,15 @@ def _ring_stats(geom: Column) -> Column:
 
 def area(geom) -> Column:
     """Planar shoelace area summed over parts, holes subtracted."""
+    if isinstance(geom, str):
+        return F.expr(GS.area(GS.ident(geom)))
     return F.aggregate(_ring_stats(_col(geom)), F.lit(0.0), lambda acc, t: acc + t.w * F.abs(t.s.a2) / F.lit(2.0))
 
 
 def centroid(geom) -> Column:
     """Area-weighted centroid, holes subtracted, as struct(x, y); null for zero area."""
+    if isinstance(geom, str):
+        return F.expr(GS.centroid(GS.ident(geom)))
     zero = F.struct(F.lit(0.0).alias("w"), F.lit(0.0).alias("wx"), F.lit(0.0).alias("wy"))
 
     def step(acc, t):
@@ -166,6 +178,8 @@ def centroid(geom) -> Column:
 
 def area_and_centroid(geom) -> Column:
     """struct(area, x, y) in one pass over the rings."""
+    if isinstance(geom, str):
+        return F.expr(GS.area_and_centroid(GS.ident(geom)))
     zero = F.struct(F.lit(0.0).alias("w"), F.lit(0.0).alias("wx"), F.lit(0.0).alias("wy"))
 
     def step(acc, t):
@@ -181,6 +195,8 @@ def area_and_centroid(geom) -> Column:
 
 def shell_vertex_count(geom, geom_type) -> Column:
     """Vertices of the shell, closing vertex included; 0 for a MultiPolygon."""
+    if isinstance(geom, str) and isinstance(geom_type, str):
+        return F.expr(GS.shell_vertex_count(GS.ident(geom), GS.ident(geom_type)))
     return F.when(_col(geom_type) == "Polygon", F.coalesce(F.size(_col(geom)[0][0]), F.lit(0))).otherwise(F.lit(0)).cast("long")
 
 
@@ -231,8 +247,18 @@ def lonlat_to_utm_xy(lon, lat, zone, south) -> tuple[Column, Column]:
     return easting, northing
 
 
+def lonlat_to_utm_sql(geom_sql: str, zone_sql: str, south_sql: str) -> str:
+    """SQL text of :func:`lonlat_to_utm` for SQL-text arguments."""
+    return GS.lonlat_to_utm(geom_sql, zone_sql, south_sql, _ALPHA, UTM_K0 * _A, _E, UTM_FALSE_EASTING,
+                            UTM_FALSE_NORTHING_SOUTH)
+
+
 def lonlat_to_utm(geom, zone, south) -> Column:
-    """EPSG:4326 shape to WGS84 UTM ``zone`` (north or south), vertex by vertex."""
+    """EPSG:4326 shape to WGS84 UTM ``zone`` (north or south), vertex by vertex.
+    With string arguments, ``geom`` is a column name and ``zone`` / ``south``
+    are SQL text (for example ``"zone"`` and ``"hemisphere = 'S'"``)."""
+    if isinstance(geom, str) and isinstance(zone, str) and isinstance(south, str):
+        return F.expr(lonlat_to_utm_sql(GS.ident(geom), zone, south))
 
     def fn(v):
         e, n = lonlat_to_utm_xy(v.x, v.y, zone, south)
@@ -254,6 +280,8 @@ def plain_decimal(x) -> Column:
     Spark renders doubles with the shortest digits but switches to exponent
     form outside [1e-3, 1e7); the digits are shifted into place here.
     """
+    if isinstance(x, str):
+        return F.expr(GS.plain_decimal(GS.ident(x)))
     s = _col(x).cast("string")
     pat = r"^(-?)(\d)\.(\d+)E(-?\d+)$"
     sign = F.regexp_extract(s, pat, 1)
@@ -284,6 +312,8 @@ def _part_wkt(part: Column) -> Column:
 
 def polygon_wkt(geom) -> Column:
     """POLYGON for one part, MULTIPOLYGON for several; null for null shapes."""
+    if isinstance(geom, str):
+        return F.expr(GS.polygon_wkt(GS.ident(geom)))
     g = _col(geom)
     single = F.concat(F.lit("POLYGON "), _part_wkt(g[0]))
     multi = F.concat(F.lit("MULTIPOLYGON ("), F.array_join(F.transform(g, _part_wkt), ", "), F.lit(")"))

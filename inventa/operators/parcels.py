@@ -71,7 +71,7 @@ def join_parcels(structures: DataFrame, parcels: DataFrame, keys=("aoi_ordinal",
     )
     j = s.where(F.col("parcel_id").isNotNull()).join(p, keys + ["parcel_id"])
     j = j.withColumn("overlap", U.st_overlap_area(F.col("footprint"), F.col("parcel_geometry")))
-    fa = G.area(F.col("footprint"))
+    fa = G.area("footprint")
     return j.withColumn("share", F.try_divide(F.col("overlap"), fa))
 
 

@@ -215,7 +215,7 @@ def near_point(layer: DataFrame, x: float, y: float, radius: float) -> DataFrame
     The box expanded by the radius is pushed to the scan first; the exact
     distance runs only on rows inside it.
     """
-    cand = spread(layer).where(
+    cand = layer.where(
         F.col("geometry").isNotNull()
         & (F.col("xmin") <= x + radius)
         & (F.col("xmax") >= x - radius)

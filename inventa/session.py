@@ -108,16 +108,12 @@ def ship_package(spark: SparkSession | None = None) -> None:
 
 
 def spread(df, *keys: str):
-    """Spread rows over at least the cluster's default parallelism before a
+    """Hash-spread rows over the cluster's default parallelism before a
     Python-heavy step. Box pruning leaves an area's candidates in the few
-    files that hold it, so without this the exact geometry runs in a handful
-    of tasks. When the input already has enough partitions nothing changes
-    (no shuffle is added). ``keys`` make the hash placement deterministic.
-    """
-    sc = df.sparkSession.sparkContext
-    n = sc.defaultParallelism
-    if df.rdd.getNumPartitions() >= n:
-        return df
+    files that hold it, so without this the exact geometry of a whole AOI
+    runs in a handful of tasks. ``keys`` make the placement deterministic,
+    so a retried task sees the same rows."""
+    n = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(n, *keys) if keys else df.repartition(n)
 
 

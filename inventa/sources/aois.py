@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inventa.functions import geometry as G
+from inventa.functions import geosql as GS
 from inventa.sources import catalog as C
 from inventa.sources import kml as KML
 
@@ -103,7 +104,7 @@ def aoi_metadata(aois: DataFrame, utm_zone: int = 55, south: bool = True) -> Dat
     Area is planar after projecting the AOI to one fixed UTM zone
     (55 south by default), holes subtracted.
     """
-    utm = G.lonlat_to_utm("geometry", F.lit(utm_zone), F.lit(south))
+    utm = G.lonlat_to_utm_sql(GS.ident("geometry"), str(int(utm_zone)), "true" if south else "false")
     return aois.select(
         "aoi_ordinal",
         F.coalesce("collection_id", "name").alias("event_id"),
@@ -111,7 +112,7 @@ def aoi_metadata(aois: DataFrame, utm_zone: int = 55, south: bool = True) -> Dat
         F.coalesce("collection_id", "name").alias("collection"),
         F.lit(DELIVERY_LAYER).alias("layer"),
         F.lit(0.0).alias("avg_gsd"),
-        (G.area(utm) / F.lit(1e6)).alias("area_km2"),
+        (F.expr(GS.area(utm)) / F.lit(1e6)).alias("area_km2"),
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inventa.functions import geometry as G
+from inventa.functions import geosql as GS
 
 FEATURE_COLLECTION_SCHEMA = (
     "struct<type:string, features:array<struct<type:string, id:string, "
@@ -161,7 +162,7 @@ def catalogue_rows(flat: DataFrame) -> DataFrame:
         "avg_gsd",
         "first_capture_date",
         "last_capture_date",
-        (G.area(G.lonlat_to_mercator("geometry")) / F.lit(1e6)).alias("area_km2"),
+        (F.expr(GS.area(GS.lonlat_to_mercator(GS.ident("geometry")))) / F.lit(1e6)).alias("area_km2"),
         F.col("fetched_at").alias("fetch_date"),
         "geom_type",
         "geometry",

@@ -22,7 +22,7 @@ def route_regions(spark: SparkSession, aois: DataFrame) -> DataFrame:
     """One row per AOI and state box that the AOI polygon meets."""
     boxes = state_boxes(spark).withColumn("box", G.box_geometry("xmin", "ymin", "xmax", "ymax"))
     a = aois.select("aoi_ordinal", "geometry", "xmin", "ymin", "xmax", "ymax")
-    pairs = S.box_pairs(a, boxes, ROUTE_CELL_DEG, broadcast_right=True)
+    pairs = S.box_pairs(a, boxes, ROUTE_CELL_DEG, broadcast_right=True, max_cells=None)
     hit = pairs.where(U.st_intersects(F.col("l_geometry"), F.col("r_box"), 0.0))
     return hit.select(F.col("l_aoi_ordinal").alias("aoi_ordinal"), F.col("r_region").alias("region"),
                       F.col("r_region_order").alias("region_order"))

@@ -37,26 +37,15 @@ TOUCH_TOL_DEG = 1e-10
 TOUCH_TOL_M = 1e-7
 # Largest exploded AOI-cell table that is broadcast instead of shuffled.
 BROADCAST_CELL_LIMIT = 2_000_000
+# Boxes spanning more grid cells than this are joined on a grid this many
+# times coarser, so one huge shape never explodes into a huge number of rows.
+MAX_CELLS_PER_SHAPE = 64
+COARSE_FACTOR = 16
 # AOI boxes pushed to the scan as an OR of ranges up to this many AOIs;
 # beyond it only their common hull is pushed.
 MAX_PUSHED_BOXES = 64
 
 
-def explode_cells(df: DataFrame, cell: float, prefix: str = "") -> DataFrame:
-    """Add ``cx, cy``: one row per grid cell the box ``xmin..ymax`` covers."""
-    c = F.lit(float(cell))
-    x0 = F.floor(F.col(prefix + "xmin") / c)
-    x1 = F.floor(F.col(prefix + "xmax") / c)
-    y0 = F.floor(F.col(prefix + "ymin") / c)
-    y1 = F.floor(F.col(prefix + "ymax") / c)
-    return df.withColumn("cx", F.explode(F.sequence(x0, x1))).withColumn("cy", F.explode(F.sequence(y0, y1)))
-
-
-def _ref_cell_ok(cell: float, lx0, ly0, rx0, ry0) -> F.Column:
-    c = F.lit(float(cell))
-    return (F.floor(F.greatest(lx0, rx0) / c) == F.col("cx")) & (F.floor(F.greatest(ly0, ry0) / c) == F.col("cy"))
-
-
 def _boxes_meet(l: str, r: str) -> F.Column:
     return (
         (F.col(f"{l}xmax") >= F.col(f"{r}xmin"))
@@ -70,21 +59,69 @@ def _prefix(df: DataFrame, p: str, keep=()) -> DataFrame:
     return df.select([F.col(c).alias(c if c in keep else p + c) for c in df.columns])
 
 
-def box_pairs(left: DataFrame, right: DataFrame, cell: float, keys=(), broadcast_right: bool = False) -> DataFrame:
+def _cells_spanned(prefix: str, cell: float) -> F.Column:
+    c = F.lit(float(cell))
+    return ((F.floor(F.col(prefix + "xmax") / c) - F.floor(F.col(prefix + "xmin") / c) + 1)
+            * (F.floor(F.col(prefix + "ymax") / c) - F.floor(F.col(prefix + "ymin") / c) + 1))
+
+
+def _explode_levels(df: DataFrame, prefix: str, levels: F.Column) -> DataFrame:
+    """One row per (level, grid cell at that level's size) the box covers."""
+    d = df.withColumn("_lv", F.explode(levels))
+    size = F.col("_lv.size")
+    x0 = F.floor(F.col(prefix + "xmin") / size)
+    x1 = F.floor(F.col(prefix + "xmax") / size)
+    y0 = F.floor(F.col(prefix + "ymin") / size)
+    y1 = F.floor(F.col(prefix + "ymax") / size)
+    d = d.withColumn("cx", F.explode(F.sequence(x0, x1))).withColumn("cy", F.explode(F.sequence(y0, y1)))
+    return d.withColumn("lvl", F.col("_lv.level")).withColumn("_size", F.col("_lv.size")).drop("_lv")
+
+
+def _level(name: str, size: float) -> F.Column:
+    return F.struct(F.lit(name).alias("level"), F.lit(float(size)).alias("size"))
+
+
+def box_pairs(left: DataFrame, right: DataFrame, cell: float, keys=(), broadcast_right: bool = False,
+              max_cells: int | None = MAX_CELLS_PER_SHAPE) -> DataFrame:
     """Pairs of rows whose boxes meet, each pair once.
 
     Both inputs need ``xmin, ymin, xmax, ymax``. Output columns are the left
     columns prefixed ``l_`` and the right ones prefixed ``r_``; ``keys`` are
     extra equi-join columns present on both sides (kept unprefixed).
+
+    A box spanning more than ``max_cells`` grid cells (a rural lot, a whole
+    suburb) would explode into that many rows, so cells come in three
+    levels joined in one equi-join: small boxes meet on the fine grid
+    (``F``); a big left box meets every right box on a grid
+    ``COARSE_FACTOR`` times coarser (``LB``); a small left box meets big right
+    boxes on that coarse grid (``RB``). Each pair is found at exactly one
+    level, and within a level only in the cell holding the lower-left corner
+    of the two boxes' intersection. ``max_cells=None`` keeps one level, for
+    small broadcast sides whose explosion is bounded by a checked count.
     """
     keys = list(keys)
-    lc = explode_cells(_prefix(left, "l_", keys), cell, "l_")
-    rc = explode_cells(_prefix(right, "r_", keys), cell, "r_")
+    lp = _prefix(left, "l_", keys)
+    rp = _prefix(right, "r_", keys)
+    fine = _level("F", cell)
+    if max_cells is None:
+        l_levels = r_levels = F.array(fine)
+    else:
+        coarse = cell * COARSE_FACTOR
+        l_big = _cells_spanned("l_", cell) > max_cells
+        r_big = _cells_spanned("r_", cell) > max_cells
+        l_levels = F.when(l_big, F.array(_level("LB", coarse))).otherwise(F.array(fine, _level("RB", coarse)))
+        r_levels = F.when(r_big, F.array(_level("LB", coarse), _level("RB", coarse))).otherwise(
+            F.array(fine, _level("LB", coarse)))
+    lx = _explode_levels(lp, "l_", l_levels)
+    rx = _explode_levels(rp, "r_", r_levels).drop("_size")
     if broadcast_right:
-        rc = F.broadcast(rc)
-    j = lc.join(rc, keys + ["cx", "cy"])
-    j = j.where(_boxes_meet("l_", "r_") & _ref_cell_ok(cell, F.col("l_xmin"), F.col("l_ymin"), F.col("r_xmin"), F.col("r_ymin")))
-    return j.drop("cx", "cy")
+        rx = F.broadcast(rx)
+    j = lx.join(rx, keys + ["lvl", "cx", "cy"])
+    size = F.col("_size")
+    ref_ok = ((F.floor(F.greatest(F.col("l_xmin"), F.col("r_xmin")) / size) == F.col("cx"))
+              & (F.floor(F.greatest(F.col("l_ymin"), F.col("r_ymin")) / size) == F.col("cy")))
+    j = j.where(_boxes_meet("l_", "r_") & ref_ok)
+    return j.drop("cx", "cy", "lvl", "_size")
 
 
 def structures_in_degrees(structures: DataFrame) -> DataFrame:
@@ -141,7 +178,7 @@ def filter_by_aoi(layer: DataFrame, aois: DataFrame, metres: bool = False, cell:
         layer = structures_in_degrees(layer)
     aoi_cells = aois.select("aoi_ordinal", "xmin", "ymin", "xmax", "ymax")
     n_cells = count_cells(boxes, cell) if boxes is not None else _estimate_cells(aois, cell)
-    pairs = box_pairs(layer, aoi_cells, cell, broadcast_right=n_cells <= BROADCAST_CELL_LIMIT)
+    pairs = box_pairs(layer, aoi_cells, cell, broadcast_right=n_cells <= BROADCAST_CELL_LIMIT, max_cells=None)
     pairs = pairs.withColumnRenamed("r_aoi_ordinal", "aoi_ordinal").drop("r_xmin", "r_ymin", "r_xmax", "r_ymax")
     if metres:
         pairs = pairs.withColumn("l_geometry", G.mercator_to_lonlat("l_geometry"))

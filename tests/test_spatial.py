@@ -31,8 +31,8 @@ def test_grid_join_equals_cross_join_at_any_cell_size(spark):
         for a in left.collect() for b in right.collect()
         if a.xmax >= b.xmin and a.xmin <= b.xmax and a.ymax >= b.ymin and a.ymin <= b.ymax
     }
-    for cell in (0.3, 1.0, 7.0):
-        got = S.box_pairs(left, right, cell).select("l_id", "r_id").collect()
+    for cell, max_cells in ((0.3, None), (0.3, 4), (0.05, 16), (1.0, 1), (7.0, None)):
+        got = S.box_pairs(left, right, cell, max_cells=max_cells).select("l_id", "r_id").collect()
         assert len(got) == len(set(got)), "a pair was emitted twice"
         assert {(r.l_id, r.r_id) for r in got} == want
 

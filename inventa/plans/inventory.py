@@ -234,11 +234,14 @@ def legacy_rows(layers: AoiLayers) -> DataFrame:
 
 
 def extract_inventory(spark: SparkSession, root: str, dedup: bool = True, regularize: bool = True,
-                      profile: DeliveryProfile = DeliveryProfile(), layers: AoiLayers | None = None) -> DataFrame:
-    """The 75-column inventory of every AOI, keyed by ``aoi_ordinal``."""
+                      profile: DeliveryProfile = DeliveryProfile(), layers: AoiLayers | None = None,
+                      metadata: str = "fixed") -> DataFrame:
+    """The 75-column inventory of every AOI, keyed by ``aoi_ordinal``.
+    ``metadata`` chooses where event fields and GSD come from (see
+    :func:`inventa.sources.aois.aoi_metadata`)."""
     lay = layers or aoi_layers(spark, root)
     rows = inventory_rows(lay, dedup=dedup, regularize=regularize)
-    return to_inventory(rows, A.aoi_metadata(lay.aois), profile)
+    return to_inventory(rows, A.aoi_metadata(lay.aois, metadata=metadata), profile)
 
 
 # --- per-AOI reports --------------------------------------------------------------

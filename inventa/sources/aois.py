@@ -33,6 +33,7 @@ def catalogue_aois(files: DataFrame) -> DataFrame:
         "geometry",
         F.col("event_id").alias("catalog_event_id"),
         F.col("event_name").alias("catalog_event_name"),
+        F.col("avg_gsd").alias("catalog_avg_gsd"),
         F.lit(0).alias("_src"),
         C.layer_rank("layer", C.EVENT_LAYERS).alias("_k1"),
         F.lit(None).cast("string").alias("_k2"),
@@ -51,6 +52,7 @@ def kml_aois(kml_files: DataFrame) -> DataFrame:
         "geometry",
         F.lit(None).cast("string").alias("catalog_event_id"),
         F.lit(None).cast("string").alias("catalog_event_name"),
+        F.lit(None).cast("double").alias("catalog_avg_gsd"),
         F.lit(1).alias("_src"),
         F.lit(0).alias("_k1"),
         F.col("file_name").alias("_k2"),
@@ -98,21 +100,39 @@ def select_aois(aois: DataFrame, ordinals=None, event_id=None) -> DataFrame:
     return aois
 
 
-def aoi_metadata(aois: DataFrame, utm_zone: int = 55, south: bool = True) -> DataFrame:
+def aoi_metadata(aois: DataFrame, utm_zone: int = 55, south: bool = True, metadata: str = "fixed") -> DataFrame:
     """Event id and name, collection, delivery layer, GSD and area in km².
 
-    Area is planar after projecting the AOI to one fixed UTM zone
-    (55 south by default), holes subtracted.
+    ``metadata="fixed"`` (default) uses the collection id (or the KML name) as
+    event id, the constant delivery layer and a GSD of 0.0;
+    ``metadata="catalog"`` takes the event id, event name, layer and GSD
+    listed in the catalogue, falling back to the fixed values when absent.
+    Area is planar after projecting the AOI to one fixed UTM zone (55 south by
+    default), holes subtracted.
     """
     utm = G.lonlat_to_utm_sql(GS.ident("geometry"), str(int(utm_zone)), "true" if south else "false")
+    area_km2 = (F.expr(GS.area(utm)) / F.lit(1e6)).alias("area_km2")
+    collection = F.coalesce("collection_id", "name")
+    if metadata == "catalog":
+        return aois.select(
+            "aoi_ordinal",
+            F.coalesce("catalog_event_id", collection).alias("event_id"),
+            F.coalesce("catalog_event_name", "name").alias("event_name"),
+            collection.alias("collection"),
+            F.coalesce("layer", F.lit(DELIVERY_LAYER)).alias("layer"),
+            F.coalesce("catalog_avg_gsd", F.lit(0.0)).alias("avg_gsd"),
+            area_km2,
+        )
+    if metadata != "fixed":
+        raise ValueError(f"metadata must be 'fixed' or 'catalog', not {metadata!r}")
     return aois.select(
         "aoi_ordinal",
-        F.coalesce("collection_id", "name").alias("event_id"),
+        collection.alias("event_id"),
         F.col("name").alias("event_name"),
-        F.coalesce("collection_id", "name").alias("collection"),
+        collection.alias("collection"),
         F.lit(DELIVERY_LAYER).alias("layer"),
         F.lit(0.0).alias("avg_gsd"),
-        (F.expr(GS.area(utm)) / F.lit(1e6)).alias("area_km2"),
+        area_km2,
     )
 
 

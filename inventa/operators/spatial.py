@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inventa.functions import geometry as G
+from inventa.functions import geosql as GS
 from inventa.functions import udfs as U
 from inventa.session import spread
 
@@ -47,38 +48,30 @@ MAX_PUSHED_BOXES = 64
 
 
 def _boxes_meet(l: str, r: str) -> F.Column:
-    return (
-        (F.col(f"{l}xmax") >= F.col(f"{r}xmin"))
-        & (F.col(f"{l}xmin") <= F.col(f"{r}xmax"))
-        & (F.col(f"{l}ymax") >= F.col(f"{r}ymin"))
-        & (F.col(f"{l}ymin") <= F.col(f"{r}ymax"))
-    )
+    return F.expr(f"{l}xmax >= {r}xmin AND {l}xmin <= {r}xmax AND {l}ymax >= {r}ymin AND {l}ymin <= {r}ymax")
 
 
 def _prefix(df: DataFrame, p: str, keep=()) -> DataFrame:
-    return df.select([F.col(c).alias(c if c in keep else p + c) for c in df.columns])
+    return df.toDF(*[c if c in keep else p + c for c in df.columns])
 
 
-def _cells_spanned(prefix: str, cell: float) -> F.Column:
-    c = F.lit(float(cell))
-    return ((F.floor(F.col(prefix + "xmax") / c) - F.floor(F.col(prefix + "xmin") / c) + 1)
-            * (F.floor(F.col(prefix + "ymax") / c) - F.floor(F.col(prefix + "ymin") / c) + 1))
+def _explode_levels(df: DataFrame, prefix: str, levels: str) -> DataFrame:
+    """One row per (level, grid cell at that level's size) the box covers;
+    ``levels`` is SQL text of an array of struct(level, size)."""
+    d = df.withColumn("_lv", F.expr(f"explode({levels})"))
+    d = d.withColumn("cx", F.expr(f"explode(sequence(floor({prefix}xmin / _lv.size), floor({prefix}xmax / _lv.size)))"))
+    d = d.withColumn("cy", F.expr(f"explode(sequence(floor({prefix}ymin / _lv.size), floor({prefix}ymax / _lv.size)))"))
+    return d.withColumn("lvl", F.expr("_lv.level")).withColumn("_size", F.expr("_lv.size")).drop("_lv")
 
 
-def _explode_levels(df: DataFrame, prefix: str, levels: F.Column) -> DataFrame:
-    """One row per (level, grid cell at that level's size) the box covers."""
-    d = df.withColumn("_lv", F.explode(levels))
-    size = F.col("_lv.size")
-    x0 = F.floor(F.col(prefix + "xmin") / size)
-    x1 = F.floor(F.col(prefix + "xmax") / size)
-    y0 = F.floor(F.col(prefix + "ymin") / size)
-    y1 = F.floor(F.col(prefix + "ymax") / size)
-    d = d.withColumn("cx", F.explode(F.sequence(x0, x1))).withColumn("cy", F.explode(F.sequence(y0, y1)))
-    return d.withColumn("lvl", F.col("_lv.level")).withColumn("_size", F.col("_lv.size")).drop("_lv")
+def _level(name: str, size: float) -> str:
+    return f"named_struct('level', '{name}', 'size', {float(size)!r}D)"
 
 
-def _level(name: str, size: float) -> F.Column:
-    return F.struct(F.lit(name).alias("level"), F.lit(float(size)).alias("size"))
+def _spanned_sql(prefix: str, cell: float) -> str:
+    c = f"{float(cell)!r}D"
+    return (f"((floor({prefix}xmax / {c}) - floor({prefix}xmin / {c}) + 1) * "
+            f"(floor({prefix}ymax / {c}) - floor({prefix}ymin / {c}) + 1))")
 
 
 def box_pairs(left: DataFrame, right: DataFrame, cell: float, keys=(), broadcast_right: bool = False,
@@ -104,22 +97,19 @@ def box_pairs(left: DataFrame, right: DataFrame, cell: float, keys=(), broadcast
     rp = _prefix(right, "r_", keys)
     fine = _level("F", cell)
     if max_cells is None:
-        l_levels = r_levels = F.array(fine)
+        l_levels = r_levels = f"array({fine})"
     else:
-        coarse = cell * COARSE_FACTOR
-        l_big = _cells_spanned("l_", cell) > max_cells
-        r_big = _cells_spanned("r_", cell) > max_cells
-        l_levels = F.when(l_big, F.array(_level("LB", coarse))).otherwise(F.array(fine, _level("RB", coarse)))
-        r_levels = F.when(r_big, F.array(_level("LB", coarse), _level("RB", coarse))).otherwise(
-            F.array(fine, _level("LB", coarse)))
+        lb, rb = _level("LB", cell * COARSE_FACTOR), _level("RB", cell * COARSE_FACTOR)
+        l_big = f"{_spanned_sql('l_', cell)} > {int(max_cells)}"
+        r_big = f"{_spanned_sql('r_', cell)} > {int(max_cells)}"
+        l_levels = f"CASE WHEN {l_big} THEN array({lb}) ELSE array({fine}, {rb}) END"
+        r_levels = f"CASE WHEN {r_big} THEN array({lb}, {rb}) ELSE array({fine}, {lb}) END"
     lx = _explode_levels(lp, "l_", l_levels)
     rx = _explode_levels(rp, "r_", r_levels).drop("_size")
     if broadcast_right:
         rx = F.broadcast(rx)
     j = lx.join(rx, keys + ["lvl", "cx", "cy"])
-    size = F.col("_size")
-    ref_ok = ((F.floor(F.greatest(F.col("l_xmin"), F.col("r_xmin")) / size) == F.col("cx"))
-              & (F.floor(F.greatest(F.col("l_ymin"), F.col("r_ymin")) / size) == F.col("cy")))
+    ref_ok = F.expr("floor(greatest(l_xmin, r_xmin) / _size) = cx AND floor(greatest(l_ymin, r_ymin) / _size) = cy")
     j = j.where(_boxes_meet("l_", "r_") & ref_ok)
     return j.drop("cx", "cy", "lvl", "_size")
 
@@ -127,14 +117,10 @@ def box_pairs(left: DataFrame, right: DataFrame, cell: float, keys=(), broadcast
 def structures_in_degrees(structures: DataFrame) -> DataFrame:
     """Footprint bounds in degrees (the transform is monotone, so stored
     bounds map directly); geometry is converted later, on candidates only."""
-    return structures.withColumns(
-        {
-            "xmin": G.mercator_x_to_lon("xmin"),
-            "xmax": G.mercator_x_to_lon("xmax"),
-            "ymin": G.mercator_y_to_lat("ymin"),
-            "ymax": G.mercator_y_to_lat("ymax"),
-        }
-    )
+    return structures.withColumns({
+        "xmin": F.expr(GS.merc_x_to_lon("xmin")), "xmax": F.expr(GS.merc_x_to_lon("xmax")),
+        "ymin": F.expr(GS.merc_y_to_lat("ymin")), "ymax": F.expr(GS.merc_y_to_lat("ymax")),
+    })
 
 
 def prefilter_aoi_boxes(layer: DataFrame, aoi_boxes: list, metres: bool) -> DataFrame:
@@ -146,16 +132,15 @@ def prefilter_aoi_boxes(layer: DataFrame, aoi_boxes: list, metres: bool) -> Data
     if len(aoi_boxes) > MAX_PUSHED_BOXES:
         aoi_boxes = [(min(b[0] for b in aoi_boxes), min(b[1] for b in aoi_boxes),
                       max(b[2] for b in aoi_boxes), max(b[3] for b in aoi_boxes))]
-    cond = None
+    conds = []
     for x0, y0, x1, y1 in aoi_boxes:
         if metres:
             x0, y0 = G.lonlat_point_to_mercator(x0, max(y0, -85.0))
             x1, y1 = G.lonlat_point_to_mercator(x1, min(y1, 85.0))
             pad = 1e-6 * max(abs(x0), abs(x1), abs(y0), abs(y1), 1.0)
             x0, y0, x1, y1 = x0 - pad, y0 - pad, x1 + pad, y1 + pad
-        c = (F.col("xmax") >= x0) & (F.col("xmin") <= x1) & (F.col("ymax") >= y0) & (F.col("ymin") <= y1)
-        cond = c if cond is None else (cond | c)
-    return layer.where(cond)
+        conds.append(f"(xmax >= {x0!r}D AND xmin <= {x1!r}D AND ymax >= {y0!r}D AND ymin <= {y1!r}D)")
+    return layer.where(F.expr(" OR ".join(conds)))
 
 
 def aoi_box_list(aois: DataFrame) -> list:

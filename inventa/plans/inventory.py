@@ -54,10 +54,19 @@ class AoiLayers:
     extras: dict = field(default_factory=dict)
 
 
-def load_aois(spark: SparkSession, root: str) -> DataFrame:
-    """The numbered AOI list, cached: it is tiny and reused by every stage."""
-    return A.list_aois(read_table(spark, root, "catalog_files"), read_table(spark, root, "kml_files"),
-                       check_nonempty=False).cache()
+_AOI_LISTS: dict = {}
+
+
+def load_aois(spark: SparkSession, root: str, refresh: bool = False) -> DataFrame:
+    """The numbered AOI list, cached: it is tiny and reused by every stage and
+    job of a session over the same tables (``refresh`` reads it again)."""
+    key = (id(spark._jsparkSession), root)
+    if refresh or key not in _AOI_LISTS:
+        if key in _AOI_LISTS:
+            _AOI_LISTS[key].unpersist()
+        _AOI_LISTS[key] = A.list_aois(read_table(spark, root, "catalog_files"), read_table(spark, root, "kml_files"),
+                                      check_nonempty=False).cache()
+    return _AOI_LISTS[key]
 
 
 def aoi_layers(spark: SparkSession, root: str, aois: DataFrame | None = None, with_roof: bool = True,

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inventa.functions import geometry as G
+from inventa.functions import geosql as GS
 from inventa.functions import recode as R
 from inventa.operators import parcels as P
 from inventa.operators import spatial as S
@@ -146,10 +147,6 @@ INVENTORY_COLUMNS = [
 ]
 
 
-def _null(t):
-    return F.lit(None).cast(t)
-
-
 def to_inventory(rows: DataFrame, meta: DataFrame, profile: DeliveryProfile = DeliveryProfile(),
                  legacy: bool = False) -> DataFrame:
     """Project joined building rows to the 75 delivery columns plus ``geometry``
@@ -158,44 +155,47 @@ def to_inventory(rows: DataFrame, meta: DataFrame, profile: DeliveryProfile = De
     ``rows`` has one row per AOI building with the footprint ``geometry`` in
     degrees, the roof attributes, ``has_solar`` / ``has_heater`` and, unless
     ``legacy``, the parcel attributes and ``parcel_geometry``. ``meta`` is
-    :func:`inventa.sources.aois.aoi_metadata` (small; broadcast).
+    :func:`inventa.sources.aois.aoi_metadata` (one row per AOI; broadcast).
+    The projection is one SQL select, every column cast to its documented
+    type, NULL placeholders included.
     """
     j = rows.join(F.broadcast(meta), "aoi_ordinal")
+    q = R._sql_str
     if legacy:
-        parcel_wkt = G.polygon_wkt("geometry")
-        pool_area = F.lit(0.0)
-        tramp = deck = pool = encl = sport = F.lit("FALSE")
+        parcel_wkt = GS.polygon_wkt("`geometry`")
+        pool_area = "0.0D"
+        tramp = deck = pool = encl = sport = "'FALSE'"
     else:
-        parcel_wkt = G.polygon_wkt("parcel_geometry")
-        pool_area = F.col("pools_total_area")
-        tramp = R.true_false("has_trampoline")
-        deck = R.true_false("has_wooden_deck")
-        pool = R.true_false("has_pool")
-        encl = R.true_false("has_enclosure")
-        sport = F.when(R.sport_court(), "TRUE").otherwise("FALSE")
-    gsd = F.col("avg_gsd")
+        parcel_wkt = GS.polygon_wkt("`parcel_geometry`")
+        pool_area = "pools_total_area"
+        tramp = R.true_false_sql("has_trampoline")
+        deck = R.true_false_sql("has_wooden_deck")
+        pool = R.true_false_sql("has_pool")
+        encl = R.true_false_sql("has_enclosure")
+        sport = f"(CASE WHEN {R.sport_court_sql()} THEN 'TRUE' ELSE 'FALSE' END)"
     v = {
-        "BUILDINGS_IDS": F.col("structure_id"), "PEID": F.col("structure_id"), "PARCELWKT": parcel_wkt,
-        "B.CAPTURE_PROJECT": F.col("imagery_collection_name"), "METADATAVERSION": F.lit(profile.metadata_version),
-        "B.LAYERNAME": F.lit(profile.base_layer), "B.CHILD_AOI": F.col("imagery_collection_name"),
-        "B.ORTHOVSNADIR": F.lit(profile.ortho), "B.CAMERATECHNOLOGY": F.lit(profile.camera), "B.IMGGSD": gsd,
+        "BUILDINGS_IDS": "structure_id", "PEID": "structure_id", "PARCELWKT": parcel_wkt,
+        "B.CAPTURE_PROJECT": "imagery_collection_name", "METADATAVERSION": q(profile.metadata_version),
+        "B.LAYERNAME": q(profile.base_layer), "B.CHILD_AOI": "imagery_collection_name",
+        "B.ORTHOVSNADIR": q(profile.ortho), "B.CAMERATECHNOLOGY": q(profile.camera), "B.IMGGSD": "avg_gsd",
         "POOLAREA": pool_area, "TRAMPOLINE": tramp, "DECK": deck, "POOL": pool, "ENCLOSURE": encl,
-        "SPORTCOURT": sport, "PRIMARYSTR": R.true_false("is_primary"), "ROOFTOPGEO": G.polygon_wkt("geometry"),
-        "DETECTSCR": F.lit(1.0), "ROOFSHAPE": R.roof_shape("roof_shape_majority"),
-        "ROOFMATERI": R.roof_material("roof_material_majority"), "ROOFMATSCR": F.lit(1.0),
-        "ROOFCONDIT": R.roof_condition("roof_condition_general"),
-        "ROOFSOLAR": F.when(F.coalesce("has_solar", F.lit(False)), "SOLAR PANEL").otherwise("NO SOLAR PANEL"),
-        "ROOFTREE": R.round_tree_overlap("roof_tree_overlap_pct"), "CATASTROPHESCORE": F.lit(0),
-        "ROOFCONDIT_MISSINGMATERIALPERCEN": F.lit(0.0), "ROOFCONDIT_TARPPERCEN": F.lit(0.0),
-        "ROOFCONDIT_DEBRISPERCENT": F.lit(0.0), "ROOFCONDIT_DISCOLORDETECT": F.lit("FALSE"),
-        "ROOFCONDIT_DISCOLORPERCEN": F.lit(0.0), "ROOFCONDIT_DISCOLORSCORE": F.lit(0.0), "HISTOSCORE": F.lit(0.0),
-        "CAPTURE_PROJECT": F.col("collection"), "LAYERNAME": F.col("layer"), "CHILD_AOI": F.col("event_id"),
-        "ORTHOVSNADIR": F.lit(profile.ortho), "CAMERATECHNOLOGY": F.lit(profile.camera), "IMGGSD": gsd,
-        "ROOFCONDIT_STRUCTURALDAMAGEPERCEN": F.lit(0.0),
-        "ROOFWATERHEATER": F.when(F.coalesce("has_heater", F.lit(False)), "WATER HEATER").otherwise("NO WATER HEATER"),
+        "SPORTCOURT": sport, "PRIMARYSTR": R.true_false_sql("is_primary"), "ROOFTOPGEO": GS.polygon_wkt("`geometry`"),
+        "DETECTSCR": "1.0D", "ROOFSHAPE": R.roof_shape_sql("roof_shape_majority"),
+        "ROOFMATERI": R.roof_material_sql("roof_material_majority"), "ROOFMATSCR": "1.0D",
+        "ROOFCONDIT": R.roof_condition_sql("roof_condition_general"),
+        "ROOFSOLAR": "(CASE WHEN coalesce(has_solar, false) THEN 'SOLAR PANEL' ELSE 'NO SOLAR PANEL' END)",
+        "ROOFTREE": R.round_tree_overlap_sql("roof_tree_overlap_pct"), "CATASTROPHESCORE": "0",
+        "ROOFCONDIT_MISSINGMATERIALPERCEN": "0.0D", "ROOFCONDIT_TARPPERCEN": "0.0D",
+        "ROOFCONDIT_DEBRISPERCENT": "0.0D", "ROOFCONDIT_DISCOLORDETECT": "'FALSE'",
+        "ROOFCONDIT_DISCOLORPERCEN": "0.0D", "ROOFCONDIT_DISCOLORSCORE": "0.0D", "HISTOSCORE": "0.0D",
+        "CAPTURE_PROJECT": "collection", "LAYERNAME": "layer", "CHILD_AOI": "event_id",
+        "ORTHOVSNADIR": q(profile.ortho), "CAMERATECHNOLOGY": q(profile.camera), "IMGGSD": "avg_gsd",
+        "ROOFCONDIT_STRUCTURALDAMAGEPERCEN": "0.0D",
+        "ROOFWATERHEATER": "(CASE WHEN coalesce(has_heater, false) THEN 'WATER HEATER' ELSE 'NO WATER HEATER' END)",
     }
-    cols = [(v[name].cast(t) if name in v else _null(t)).alias(name) for name, t in INVENTORY_COLUMNS]
-    return j.select("aoi_ordinal", *cols, "geometry")
+    types = {_S: "STRING", _D: "DOUBLE", _L: "BIGINT"}
+    exprs = [f"CAST({v.get(name, 'NULL')} AS {types[t]}) AS `{name}`" for name, t in INVENTORY_COLUMNS]
+    return j.selectExpr("aoi_ordinal", *exprs, "geometry")
 
 
 def inventory_rows(layers: AoiLayers, dedup: bool = True, regularize: bool = False, reg_params=None,

@@ -238,6 +238,7 @@ def legacy_rows(layers: AoiLayers) -> DataFrame:
                                          "roof_condition_general", "roof_tree_overlap_pct", "imagery_collection_name")],
         F.min("xmin").alias("xmin"), F.min("ymin").alias("ymin"), F.max("xmax").alias("xmax"), F.max("ymax").alias("ymax"),
     )
+    b = materialize(b, "legacy-buildings")
     flags = S.flag_features(b, layers.roof_features, FLAG_LAYERS)
     return b.join(flags, ["aoi_ordinal", "structure_id"], "left")
 

@@ -114,6 +114,17 @@ def box_pairs(left: DataFrame, right: DataFrame, cell: float, keys=(), broadcast
     return j.drop("cx", "cy", "lvl", "_size")
 
 
+BOUND_COLUMNS = ("xmin", "ymin", "xmax", "ymax")
+_MISSING_BOUNDS = "(xmin IS NULL OR ymin IS NULL OR xmax IS NULL OR ymax IS NULL)"
+
+
+def fill_bounds(df: DataFrame) -> DataFrame:
+    """Recompute any missing stored bound from the geometry (bounds are not
+    promised for every layer); present bounds are kept as they are."""
+    b = GS.bounds("`geometry`")
+    return df.withColumns({c: F.expr(f"coalesce({c}, {b[c]})") for c in BOUND_COLUMNS})
+
+
 def structures_in_degrees(structures: DataFrame) -> DataFrame:
     """Footprint bounds in degrees (the transform is monotone, so stored
     bounds map directly); geometry is converted later, on candidates only."""
@@ -140,7 +151,8 @@ def prefilter_aoi_boxes(layer: DataFrame, aoi_boxes: list, metres: bool) -> Data
             pad = 1e-6 * max(abs(x0), abs(x1), abs(y0), abs(y1), 1.0)
             x0, y0, x1, y1 = x0 - pad, y0 - pad, x1 + pad, y1 + pad
         conds.append(f"(xmax >= {x0!r}D AND xmin <= {x1!r}D AND ymax >= {y0!r}D AND ymin <= {y1!r}D)")
-    return layer.where(F.expr(" OR ".join(conds)))
+    # Rows without stored bounds cannot be pruned; they go to the exact test.
+    return fill_bounds(layer.where(F.expr(" OR ".join(conds + [_MISSING_BOUNDS]))))
 
 
 def aoi_box_list(aois: DataFrame) -> list:
@@ -227,7 +239,7 @@ def join_contains(parcels: DataFrame, features: DataFrame, cell: float = FEATURE
     """One row per parcel row and feature it contains (boundary points are not
     inside). Both inputs in degrees with bounds; columns prefixed ``l_`` for
     parcels and ``r_`` for features."""
-    pairs = box_pairs(parcels, features, cell)
+    pairs = box_pairs(fill_bounds(parcels), fill_bounds(features), cell)
     return pairs.where(U.st_contains(F.col("l_geometry"), F.col("r_geometry"), tol))
 
 
@@ -237,13 +249,9 @@ def near_point(layer: DataFrame, x: float, y: float, radius: float) -> DataFrame
     The box expanded by the radius is pushed to the scan first; the exact
     distance runs only on rows inside it.
     """
-    cand = layer.where(
-        F.col("geometry").isNotNull()
-        & (F.col("xmin") <= x + radius)
-        & (F.col("xmax") >= x - radius)
-        & (F.col("ymin") <= y + radius)
-        & (F.col("ymax") >= y - radius)
-    )
+    box = (f"(xmin <= {x + radius!r}D AND xmax >= {x - radius!r}D AND ymin <= {y + radius!r}D "
+           f"AND ymax >= {y - radius!r}D)")
+    cand = layer.where(F.expr(f"geometry IS NOT NULL AND ({box} OR {_MISSING_BOUNDS})"))
     d = cand.withColumn("distance", U.st_distance_to_point(F.col("geometry"), F.lit(float(x)), F.lit(float(y))))
     return d.where(F.col("distance") <= F.lit(float(radius)))
 

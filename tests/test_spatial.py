@@ -1,7 +1,10 @@
 """The grid join equals a cross join, and the AOI filter equals brute force."""
 
+import os
 import random
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from inventa.functions import geometry as G
@@ -47,7 +50,11 @@ def test_aoi_filter_equals_brute_force(spark, small):
     assert sorted(map(tuple, got.select(cols).collect())) == sorted(map(tuple, want.select(cols).collect()))
 
 
-def test_parcel_filter_includes_parcels_holding_the_whole_aoi(spark, small):
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_parcel_filter_includes_parcels_holding_the_whole_aoi(spark, data_dir, folder):
+    small = os.path.join(data_dir, folder)
+    if not os.path.isdir(small):
+        pytest.skip(f"no {folder} tables")
     aois = INV.load_aois(spark, small)
     got = INV.aoi_layers(spark, small, aois=aois, with_roof=False, with_structures=False).parcels
     pa = read_table(spark, small, "parcels").where(F.col("geometry").isNotNull())

@@ -49,10 +49,34 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or d
 
 
+_CREATED: dict = {}
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the shared checkpoint folder for one output."""
+    """A new, unique folder under the shared checkpoint folder for one output.
+    The folder is recorded so :func:`release_work` can remove it later."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
-    return f"{base}/inventa-out/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{base}/inventa-out/{name}-{uuid.uuid4().hex[:12]}"
+    _CREATED.setdefault(id(spark._jsparkSession), []).append(path)
+    return path
+
+
+def release_work(spark: SparkSession) -> int:
+    """Delete the folders this session created with :func:`work_dir` (lineage
+    cuts, staged outputs); nothing else is touched. Call it only when no
+    DataFrame returned by a job is still needed, since those may read from
+    these folders. Returns the number of folders removed."""
+    paths = _CREATED.pop(id(spark._jsparkSession), [])
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    for p in paths:
+        jp = jvm.org.apache.hadoop.fs.Path(p)
+        fs = jp.getFileSystem(conf)
+        if fs.exists(jp):
+            fs.delete(jp, True)
+            removed += 1
+    return removed
 
 
 def is_local_path(path: str) -> bool:

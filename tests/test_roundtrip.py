@@ -51,3 +51,17 @@ def test_deliveries_write_and_scan_back(spark, small, tmp_path):
     done = DL.done_aois(spark, out).count()
     assert DL.resume(spark, small, out, regularize=False).count() == 0
     assert DL.done_aois(spark, out).count() == done
+
+
+def test_release_work_removes_only_own_folders(spark, small, tmp_path):
+    import os
+
+    from inventa.session import materialize, release_work
+
+    keep = tmp_path / "keep.txt"
+    keep.write_text("not ours")
+    df = materialize(spark.range(10), "release-check")
+    path = df.inputFiles()[0]
+    assert release_work(spark) >= 1
+    assert not os.path.exists(path.replace("file:", ""))
+    assert keep.exists()

@@ -21,6 +21,10 @@ def duckdb_rows(sql: str, tables_dir: str):
 
 
 def _norm(v):
+    import datetime as dt
+
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"

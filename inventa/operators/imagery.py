@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from inventa.functions import udfs as U
 from inventa.operators import spatial as S
+from inventa.session import spread
 
 COLLECTION_CELL_DEG = 0.05
 WINDOWS = ((30, "30day"), (60, "60day"))
@@ -47,7 +48,8 @@ def match_imagery(parcels: DataFrame, collections: DataFrame, windows=WINDOWS) -
         F.to_date("first_capture_date").alias("first"), F.to_date("last_capture_date").alias("last"),
     )
     small = S._estimate_cells(coll, COLLECTION_CELL_DEG) <= S.BROADCAST_CELL_LIMIT
-    pairs = S.box_pairs(pts, coll, COLLECTION_CELL_DEG, broadcast_right=small, max_cells=None if small else S.MAX_CELLS_PER_SHAPE)
+    # Points are narrow rows: spreading them evens out the point-in-polygon work.
+    pairs = S.box_pairs(spread(pts, "parcel_id", "region"), coll, COLLECTION_CELL_DEG, broadcast_right=small, max_cells=None if small else S.MAX_CELLS_PER_SHAPE)
     pairs = pairs.where(U.st_covers_point(F.col("r_geometry"), F.col("l_x"), F.col("l_y")))
     d, first, last = F.col("l_d"), F.col("r_first"), F.col("r_last")
     gap = F.when(d < first, F.datediff(first, d)).when(d > last, F.datediff(d, last)).otherwise(F.lit(0))

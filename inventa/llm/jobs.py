@@ -23,6 +23,8 @@ from inventa.llm.unigram import count_tokens
 from inventa.sources.tables import read_table
 
 SHARDS = 40
+#: Labels that the quality rules are fitted on; if there are more, a hash chooses about as many.
+FITTED_LABELS = 40_000
 
 
 def tokenizer_file(name: str) -> str:
@@ -69,7 +71,9 @@ def held_out(doc_id: str = "doc_id"):
 def quality_rules(docs: DataFrame, labels: DataFrame) -> dict[str, float]:
     """Rules for ``labels.quality``, fitted without the held-out documents."""
     known = labels.where(~held_out()).select("doc_id", F.col("quality").alias("label")).where("label IS NOT NULL").distinct()
-    return fit_rules(docs.select("doc_id", "text").join(known, "doc_id"))
+    share = int(1_000_000 * min(1, FITTED_LABELS / max(1, known.count())))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share)
+    return fit_rules(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"))
 
 
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -37,9 +37,6 @@ STATISTICS = {
     "distinct_lines": r"size(array_distinct(split(t, '\n'))) / size(split(t, '\n'))",
 }
 
-#: Labelled texts that the rules are fitted on; more don't change such simple rules.
-FITTED_ROWS = 40_000
-
 
 def with_statistics(df: DataFrame, text_col: str) -> tuple[DataFrame, str]:
     """``df`` with a struct of statistics, and its name. The generator keeps Spark
@@ -60,14 +57,12 @@ def _paths(node, names: list[str], path: tuple[str, ...] = ()) -> set[tuple[str,
     return found
 
 
-def fit_rules(texts: DataFrame, text_col: str = "text", label_col: str = "label", fitted_rows: int = FITTED_ROWS,
-              trees: int = 16, depth: int = 3, penalty: float = 0.002) -> dict[str, float]:
+def fit_rules(texts: DataFrame, text_col: str = "text", label_col: str = "label", trees: int = 16, depth: int = 3,
+              penalty: float = 0.002) -> dict[str, float]:
     """Weights by rule, in SQL over the names in ``STATISTICS``; ``true`` is the
-    intercept. About ``fitted_rows`` labelled texts are used at most, chosen by hash."""
+    intercept. Some ten thousand labelled texts are plenty for such simple rules."""
     known = texts.where(F.col(label_col).isin(0, 1)).select(F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label"))
-    share = fitted_rows / max(1, known.count())
-    chosen = known if share >= 1 else known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    stats, name = with_statistics(chosen, "text")
+    stats, name = with_statistics(known, "text")
     rows = materialize(stats.select("label", f"{name}.*"), "labelled")
     counts = {r.label: r["count"] for r in rows.groupBy("label").count().collect()}
     if len(counts) < 2:

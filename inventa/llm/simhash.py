@@ -179,5 +179,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3,
     roots = connected_components(link_fingerprints(distinct, max_bits)).withColumnRenamed("node", "fp")
     linked = roots.join(distinct, "fp")
     groups = linked.join(linked.groupBy("root").agg(F.min("first_id").alias("group_id")), "root").select("fp", "group_id")
-    named = distinct.join(groups, "fp", "left").select("fp", F.coalesce("group_id", "first_id").alias("component_id"))
+    # Written out, so that Spark can split the rows of a hot fingerprint in the last join.
+    named = materialize(distinct.join(groups, "fp", "left").select("fp", F.coalesce("group_id", "first_id").alias("component_id")),
+                        "simhash-groups")
     return marked.join(named, "fp").select("id", "fp", "component_id")

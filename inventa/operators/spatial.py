@@ -42,9 +42,11 @@ BROADCAST_CELL_LIMIT = 2_000_000
 # times coarser, so one huge shape never explodes into a huge number of rows.
 MAX_CELLS_PER_SHAPE = 64
 COARSE_FACTOR = 16
-# AOI boxes pushed to the scan as an OR of ranges up to this many AOIs;
-# beyond it only their common hull is pushed.
-MAX_PUSHED_BOXES = 64
+# AOI boxes that begin in the same tile of this many degrees are pushed to the
+# scan as one hull.
+PUSHED_TILE_DEG = 2.0
+# Web Mercator ends here; a box that reaches it has no bound on that side.
+MERCATOR_MAX_LAT = 85.0
 
 
 def _boxes_meet(l: str, r: str) -> F.Column:
@@ -140,17 +142,21 @@ def prefilter_aoi_boxes(layer: DataFrame, aoi_boxes: list, metres: bool) -> Data
     the small list of ``(xmin, ymin, xmax, ymax)`` in degrees."""
     if not aoi_boxes:
         return layer.where(F.lit(False))
-    if len(aoi_boxes) > MAX_PUSHED_BOXES:
-        aoi_boxes = [(min(b[0] for b in aoi_boxes), min(b[1] for b in aoi_boxes),
-                      max(b[2] for b in aoi_boxes), max(b[3] for b in aoi_boxes))]
+    tiles: dict = {}
+    for b in aoi_boxes:
+        tiles.setdefault((b[0] // PUSHED_TILE_DEG, b[1] // PUSHED_TILE_DEG), []).append(b)
     conds = []
-    for x0, y0, x1, y1 in aoi_boxes:
+    for boxes in tiles.values():
+        x0, y0 = (min(b[i] for b in boxes) for i in (0, 1))
+        x1, y1 = (max(b[i] for b in boxes) for i in (2, 3))
+        south, north = not metres or y0 > -MERCATOR_MAX_LAT, not metres or y1 < MERCATOR_MAX_LAT
         if metres:
-            x0, y0 = G.lonlat_point_to_mercator(x0, max(y0, -85.0))
-            x1, y1 = G.lonlat_point_to_mercator(x1, min(y1, 85.0))
+            x0, y0 = G.lonlat_point_to_mercator(x0, y0 if south else 0.0)
+            x1, y1 = G.lonlat_point_to_mercator(x1, y1 if north else 0.0)
             pad = 1e-6 * max(abs(x0), abs(x1), abs(y0), abs(y1), 1.0)
             x0, y0, x1, y1 = x0 - pad, y0 - pad, x1 + pad, y1 + pad
-        conds.append(f"(xmax >= {x0!r}D AND xmin <= {x1!r}D AND ymax >= {y0!r}D AND ymin <= {y1!r}D)")
+        sides = [f"xmax >= {x0!r}D", f"xmin <= {x1!r}D"] + [f"ymax >= {y0!r}D"] * south + [f"ymin <= {y1!r}D"] * north
+        conds.append(f"({' AND '.join(sides)})")
     # Rows without stored bounds cannot be pruned; they go to the exact test.
     return fill_bounds(layer.where(F.expr(" OR ".join(conds + [_MISSING_BOUNDS]))))
 

@@ -60,14 +60,16 @@ _AOI_LISTS: dict = {}
 
 def load_aois(spark: SparkSession, root: str, refresh: bool = False) -> DataFrame:
     """The numbered AOI list, cached: it is tiny and reused by every stage and
-    job of a session over the same tables (``refresh`` reads it again)."""
-    key = (id(spark._jsparkSession), root)
-    if refresh or key not in _AOI_LISTS:
-        if key in _AOI_LISTS:
-            _AOI_LISTS[key].unpersist()
-        _AOI_LISTS[key] = A.list_aois(read_table(spark, root, "catalog_files"), read_table(spark, root, "kml_files"),
-                                      check_nonempty=False).cache()
-    return _AOI_LISTS[key]
+    job of a session while the files behind it stay the same (``refresh`` reads
+    them again in any case)."""
+    catalog, kml = read_table(spark, root, "catalog_files"), read_table(spark, root, "kml_files")
+    key, files = (spark.sparkContext.applicationId, root), sorted(catalog.inputFiles() + kml.inputFiles())
+    known = _AOI_LISTS.get(key)
+    if refresh or known is None or known[0] != files:
+        if known:
+            known[1].unpersist()
+        _AOI_LISTS[key] = files, A.list_aois(catalog, kml, check_nonempty=False).cache()
+    return _AOI_LISTS[key][1]
 
 
 def aoi_layers(spark: SparkSession, root: str, aois: DataFrame | None = None, with_roof: bool = True,

@@ -9,6 +9,7 @@ absent, as in tests on one machine.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -38,17 +39,25 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "inven
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; set to a fresh local one only if unset."""
+    """The shared checkpoint folder. If none is set, a session on one machine gets
+    a fresh local one; on a cluster that is an error, since executors would each
+    write to their own disk."""
     d = spark.sparkContext.getCheckpointDir()
     if d:
         return d
     d = spark.conf.get("spark.checkpoint.dir", None)
     if not d:
-        d = tempfile.mkdtemp(prefix="inventa-ckpt-")
+        d = new_local_folder(spark.sparkContext.master)
     spark.sparkContext.setCheckpointDir(d)
     return spark.sparkContext.getCheckpointDir() or d
 
 
+def new_local_folder(master: str) -> str:
+    if not re.fullmatch(r"local(\[[^\]]*\])?", master):
+        raise ValueError(f"spark.checkpoint.dir must name a folder that the driver and all executors of {master} share")
+    return tempfile.mkdtemp(prefix="inventa-ckpt-")
+
+
 _CREATED: dict = {}
 
 

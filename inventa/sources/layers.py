@@ -8,6 +8,7 @@ skip row groups.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,7 +30,8 @@ def union_regions(layer: DataFrame, regions=None) -> DataFrame:
 
 
 def scan_regions(spark: SparkSession, root: str, regions) -> DataFrame:
-    """Row counts per listed state and layer (0 when a layer has none there).
+    """Row counts per listed state and layer (0 when a layer has none
+    there or was not delivered).
 
     Raises ``ValueError`` when no building rows exist in the listed states:
     without a building source there is nothing to deliver.
@@ -37,8 +39,14 @@ def scan_regions(spark: SparkSession, root: str, regions) -> DataFrame:
     regions = list(regions)
     counts = None
     for name in GEOMETRY_LAYERS:
+        try:
+            layer = read_table(spark, root, name)
+        except AnalysisException as absent:
+            if name == "structures" or absent.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue
         c = (
-            read_table(spark, root, name).where(F.col("region").isin(regions))
+            layer.where(F.col("region").isin(regions))
             .groupBy("region").agg(F.count(F.lit(1)).alias("n")).withColumn("layer_table", F.lit(name))
         )
         counts = c if counts is None else counts.unionByName(c)

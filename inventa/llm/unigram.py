@@ -28,6 +28,7 @@ SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
 #: Words whose counts a task remembers.
 REMEMBERED = 400_000
+_NO_MATCH = (-1, (0, 0.0))
 
 
 def read_pieces(path: str) -> list[tuple[str, float]]:
@@ -60,22 +61,24 @@ class UnigramCounter:
 
     def word(self, word: str) -> tuple[int, float]:
         """Pieces and score of the best way to split one word."""
-        ends: list[list[tuple[int, float]]] = [[] for _ in word]
-        for end, match in self.found.iter(word):
-            ends[end].append(match)
-        best = [(0.0, 0, False)]  # score, pieces, whether the last one is unknown
-        for end, matches in enumerate(ends, 1):
-            top = None
-            for length, score in sorted(matches, reverse=True):
-                before = best[end - length]
-                if before and (top is None or score + before[0] > top[0]):
-                    top = score + before[0], before[1] + 1, False
-            before = best[end - 1]
-            if before and not any(length == 1 for length, _ in matches):
-                if top is None or self.unknown + before[0] > top[0]:
-                    top = self.unknown + before[0], before[1] + (not before[2]), True
-            best.append(top)
-        return best[-1][1], best[-1][0]
+        score, pieces, unknown = [0.0], [0], [False]  # at each end; whether the last piece is unknown
+        matches = self.found.iter(word)  # by end, the longest first
+        end, (length, value) = next(matches, _NO_MATCH)
+        for at in range(len(word)):
+            top, count, covered = -math.inf, 0, False
+            while end == at:
+                start = at + 1 - length
+                if value + score[start] > top:
+                    top, count = value + score[start], pieces[start] + 1
+                covered = length == 1
+                end, (length, value) = next(matches, _NO_MATCH)
+            alone = not covered and self.unknown + score[at] > top
+            if alone:
+                top, count = self.unknown + score[at], pieces[at] + (not unknown[at])
+            score.append(top)
+            pieces.append(count)
+            unknown.append(alone)
+        return pieces[-1], score[-1]
 
     def text(self, text: str) -> tuple[int, float]:
         """Tokens and score of a text; every space starts a word."""

@@ -232,14 +232,14 @@ def inventory_rows(layers: AoiLayers, dedup: bool = True, regularize: bool = Fal
 
 def legacy_rows(layers: AoiLayers) -> DataFrame:
     """Buildings without parcels: one row per AOI building, roof attributes
-    from any of its rows, flags against the raw footprint."""
+    from its first row by state and parcel, flags against the raw footprint."""
     s = layers.structures
+    taken = ("geometry", "is_primary", "roof_shape_majority", "roof_material_majority",
+             "roof_condition_general", "roof_tree_overlap_pct", "imagery_collection_name")
     b = s.groupBy("aoi_ordinal", "structure_id").agg(
-        F.first("geometry").alias("geometry"),
-        *[F.first(c).alias(c) for c in ("is_primary", "roof_shape_majority", "roof_material_majority",
-                                         "roof_condition_general", "roof_tree_overlap_pct", "imagery_collection_name")],
+        F.min_by(F.struct(*taken), F.struct("region", "parcel_id", F.xxhash64(*taken))).alias("first_row"),
         F.min("xmin").alias("xmin"), F.min("ymin").alias("ymin"), F.max("xmax").alias("xmax"), F.max("ymax").alias("ymax"),
-    )
+    ).select("aoi_ordinal", "structure_id", "first_row.*", "xmin", "ymin", "xmax", "ymax")
     b = materialize(b, "legacy-buildings")
     flags = S.flag_features(b, layers.roof_features, FLAG_LAYERS)
     return b.join(flags, ["aoi_ordinal", "structure_id"], "left")

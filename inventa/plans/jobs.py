@@ -598,8 +598,14 @@ def run_check_contract(spark: SparkSession, root: str) -> DataFrame:
 # --- upstream parcel batches ------------------------------------------------------------
 
 
-def run_explode_feature_arrays(spark: SparkSession, root: str) -> DataFrame:
-    return B.explode_feature_arrays(_t(spark, root, "parcel_batches"))
+def run_explode_feature_arrays(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """One row per delivered ground feature. Rows whose features text does not
+    parse are written to the new folder ``quarantine``."""
+    from inventa.session import work_dir
+
+    batches = _t(spark, root, "parcel_batches")
+    B.unparsed(batches).write.parquet(quarantine or work_dir(spark, "unparsed-features"))
+    return B.explode_feature_arrays(batches)
 
 
 def run_ingest_parcel_batches(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

@@ -141,13 +141,11 @@ def ship_package(spark: SparkSession | None = None) -> None:
 
 
 def spread(df, *keys: str):
-    """Hash-spread rows over the cluster's default parallelism before a
-    Python-heavy step. Box pruning leaves an area's candidates in the few
-    files that hold it, so without this the exact geometry of a whole AOI
-    runs in a handful of tasks. ``keys`` make the placement deterministic,
-    so a retried task sees the same rows."""
-    n = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(n, *keys) if keys else df.repartition(n)
+    """Deal rows out by ``keys`` before a Python-heavy step. Box pruning leaves an
+    area's candidates in the few files that hold it, so without this the exact
+    geometry of a whole AOI runs in a handful of tasks. Spark sets the number of
+    partitions by their size, and splits those that a hot key makes too large."""
+    return df.hint("rebalance", *keys)
 
 
 def materialize(df, name: str):

@@ -61,7 +61,7 @@ def stream_parcel_batches(spark: SparkSession, source: str, table: str, checkpoi
         (B.quarantine(checked).write.mode("overwrite")
          .parquet(f"{table.rstrip('/')}_quarantine/batch={batch_id}"))
         good = checked.where(F.col("reason").isNull()).select(
-            "parcel_id", "received_at", "batch_file", "row_no", "image_date", "latitude", "longitude",
+            "parcel_id", "received_at", "batch_file", "row_no", "image_date", "latitude", "longitude", "parcel_wkt",
             B.feature_count().alias("n_features"))
         TB.upsert_latest(spark, good, table, key="parcel_id", order=PARCEL_ORDER, batch_id=batch_id)
 
@@ -74,3 +74,9 @@ def read_parcel_state(spark: SparkSession, table: str, parcels: DataFrame) -> Da
     known = parcels.select("parcel_id").distinct().withColumn("_known", F.lit(True))
     return latest.join(known, "parcel_id", "left").select(
         "parcel_id", "batch_file", "row_no", "received_at", "n_features", F.col("_known").isNull().alias("is_new"))
+
+
+def read_upserted_parcels(spark: SparkSession, table: str, parcels: DataFrame) -> DataFrame:
+    """The parcel table with all deliveries that have arrived so far."""
+    latest = TB.read_latest(spark, table, key="parcel_id", order=PARCEL_ORDER)
+    return B.upsert_parcels(parcels, latest.withColumn("image_date", B.parsed_date()))

@@ -3,7 +3,9 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
+from inventa.plans.jobs import run_explode_feature_arrays
 from inventa.sources import batches as B
 from inventa.sources import catalog as C
 from inventa.streaming import upserts as UP
@@ -86,3 +88,21 @@ def test_catalog_stream_equals_merge(spark, tmp_path):
     got = sorted(tuple(r) for r in UP.read_catalog(spark, table).select(cols).collect())
     want = sorted(tuple(r) for r in C.merge_catalog_snapshots(files).select(cols).collect())
     assert got == want
+
+
+def test_stream_updates_the_parcel_table(spark, batches, parcels, tmp_path):
+    src, table = str(tmp_path / "src"), str(tmp_path / "table")
+    _stage(spark, batches, "batch_file", ["b1.csv", "b3.csv", "b2.csv"], src)
+    UP.stream_parcel_batches(spark, f"{src}/*", table, str(tmp_path / "ckpt"))
+    known = parcels.withColumn("image_date", F.lit("2020-01-01")).withColumn("ground_slope", F.lit(3.5))
+    got = UP.read_upserted_parcels(spark, table, known).select("parcel_id", "region", "image_date", "ground_slope").collect()
+    # p1 is in two state files; p4 is new, without a readable date, and lies in the box of NSW.
+    assert sorted(map(tuple, got)) == [
+        ("p1", "NSW", "2024-03-01", 3.5), ("p1", "QLD", "2024-03-01", 3.5), ("p4", "NSW", None, None)]
+
+
+def test_rows_that_do_not_parse_are_quarantined(spark, batches, tmp_path):
+    batches.write.parquet(str(tmp_path / "parcel_batches.parquet"))
+    features = run_explode_feature_arrays(spark, str(tmp_path), str(tmp_path / "bad"))
+    assert features.where("row_no = 4").count() == 0
+    assert [(r.batch_file, r.row_no) for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == [("b1.csv", 4)]

@@ -10,7 +10,7 @@ Inside a bucket a table holds each fingerprint's Hamming distances to fixed
 reference fingerprints. Two of them can't be closer than any difference between
 their rows of the table, which discards most pairs; the rest are compared bit by
 bit. A bucket gives at most one link for each member, never all pairs, and one
-with more members than a task should hold is dealt again by its other bits.
+with more members than a task should hold is compared in pairs of blocks, spread over tasks.
 
 Nulls count as empty text, whose fingerprint is zero and is linked like any
 other. Repeated rows and ids give one result row each. Null ids are kept, and
@@ -32,7 +32,7 @@ from inventa.session import materialize, ship_package
 HASH_SEED = 42
 #: Reference fingerprints of the distance table.
 PIVOTS = np.random.default_rng(11).integers(0, 1 << 64, 16, np.uint64)
-#: Members of a bucket that one task compares; more are dealt again by further bits.
+#: Members of a bucket that one task compares; more are compared in blocks.
 BUCKET_MEMBERS = 4096
 
 
@@ -113,7 +113,7 @@ def _links(fp: np.ndarray, group: np.ndarray, max_bits: int) -> list[tuple[int,
 
 def _linked(batches, max_bits: int, members: int):
     """Links of sorted buckets as ``a`` and ``b``; of one with too many members,
-    these with their ``mask``, to be dealt again. Holds one bucket at a time."""
+    these with their ``mask``, to be compared in blocks. Holds one bucket at a time."""
     def rows(mask, a, b):
         return pa.RecordBatch.from_arrays([mask, pa.array(a), b], ["mask", "a", "b"])
 
@@ -157,17 +157,23 @@ def link_fingerprints(fps: DataFrame, max_bits: int = 3, bucket_members: int = B
     """Links ``a``, ``b`` that connect all distinct fingerprints ``fp`` which differ
     in at most ``max_bits`` bits, directly or over others."""
     ship_package(fps.sparkSession)
-    todo, found = fps.select(F.lit(0).cast("long").alias("mask"), "fp"), None
-    while True:
-        dealt = todo.mapInArrow(lambda b: _dealt(b, max_bits), "mask long, bucket long, fp long")
-        sorted_ = dealt.repartition("mask", "bucket").sortWithinPartitions("mask", "bucket", "fp")
-        out = materialize(sorted_.mapInArrow(lambda b: _linked(b, max_bits, bucket_members), "mask long, a long, b long"),
-                          "simhash-links")
-        links = out.where("b IS NOT NULL").select("a", "b")
-        found = links if found is None else found.union(links)
-        todo = out.where("b IS NULL").selectExpr("mask", "a AS fp")
-        if todo.isEmpty():
-            return found
+    dealt = fps.select(F.lit(0).cast("long").alias("mask"), "fp").mapInArrow(
+        lambda b: _dealt(b, max_bits), "mask long, bucket long, fp long")
+    out = _compared(dealt, max_bits, bucket_members)
+    links, large = out.where("b IS NOT NULL").select("a", "b"), out.where("b IS NULL").selectExpr("mask", "a & mask AS bucket", "a AS fp")
+    if large.isEmpty():
+        return links
+    # Any two blocks of a large bucket meet in one cell, which holds about as many members as a bucket may.
+    blocks = large.groupBy("mask", "bucket").agg(F.ceil(2 * F.count("*") / bucket_members).alias("blocks"))
+    cells = large.join(blocks, ["mask", "bucket"]).selectExpr(
+        "xxhash64(mask, bucket) AS mask", "blocks", "pmod(xxhash64(fp), blocks) AS own", "explode(sequence(0L, blocks - 1)) AS other", "fp")
+    cells = cells.selectExpr("mask", "least(own, other) * blocks + greatest(own, other) AS bucket", "fp")
+    return links.union(_compared(cells, max_bits, 1 << 62).select("a", "b"))
+
+
+def _compared(dealt: DataFrame, max_bits: int, members: int) -> DataFrame:
+    sorted_ = dealt.repartition("mask", "bucket").sortWithinPartitions("mask", "bucket", "fp")
+    return materialize(sorted_.mapInArrow(lambda b: _linked(b, max_bits, members), "mask long, a long, b long"), "simhash-links")
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3, id_col: str = "doc_id",

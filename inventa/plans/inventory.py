@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from inventa.functions import geometry as G
@@ -41,7 +41,7 @@ class DeliveryProfile:
     base_layer: str = "bluesky-ultra-oceania"
     ortho: str = "ortho"
     camera: str = "UltraCam_Osprey_4.1_f120"
-    schema_version: str = "CATASTROPHE_DEFAULT.1.0.5"
+    schema_version: str = "1.0"
 
 
 @dataclass
@@ -348,9 +348,8 @@ def roof_mix(layers: AoiLayers) -> DataFrame:
         R.roof_material("roof_material_majority").alias("roof_material"),
         R.roof_shape("roof_shape_majority").alias("roof_shape"),
     ).agg(F.count(F.lit(1)).alias("n"))
-    tot = g.groupBy("aoi_ordinal").agg(F.sum("n").alias("_t"))
-    return g.join(tot, "aoi_ordinal").select(
-        "aoi_ordinal", "roof_material", "roof_shape", "n", (F.lit(100.0) * F.col("n") / F.col("_t")).alias("pct"))
+    total = F.sum("n").over(Window.partitionBy("aoi_ordinal"))  # over the few groups of an AOI
+    return g.select("aoi_ordinal", "roof_material", "roof_shape", "n", (F.lit(100.0) * F.col("n") / total).alias("pct"))
 
 
 def to_annotation(s_in: DataFrame, aois: DataFrame) -> DataFrame:

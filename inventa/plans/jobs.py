@@ -506,9 +506,13 @@ def run_utm_zone_by_aoi(spark: SparkSession, root: str) -> DataFrame:
     return REG.group_zones(b, "aoi_ordinal").select("aoi_ordinal", "zone", "hemisphere", "epsg")
 
 
-def run_extract_inventory(spark: SparkSession, root: str, dedup: bool = True, regularize: bool = True) -> DataFrame:
-    """The 75-column inventory of every AOI (plus ``aoi_ordinal``)."""
-    return INV.extract_inventory(spark, root, dedup=dedup, regularize=regularize)
+def run_extract_inventory(spark: SparkSession, root: str, dedup: bool = True, regularize: bool = True, ordinals=None,
+                          event_id=None, profile: INV.DeliveryProfile = INV.DeliveryProfile(),
+                          metadata: str = "fixed") -> DataFrame:
+    """The 75-column inventory (plus ``aoi_ordinal``) of every AOI, or of those
+    picked by position or event id."""
+    layers = INV.aoi_layers(spark, root, A.select_aois(INV.load_aois(spark, root), ordinals, event_id))
+    return INV.extract_inventory(spark, root, dedup, regularize, profile, layers, metadata)
 
 
 def run_extract_inventory_legacy(spark: SparkSession, root: str) -> DataFrame:
@@ -517,14 +521,16 @@ def run_extract_inventory_legacy(spark: SparkSession, root: str) -> DataFrame:
     return INV.to_inventory(INV.legacy_rows(lay), A.aoi_metadata(lay.aois), legacy=True)
 
 
-def run_write_delivery(spark: SparkSession, root: str, out: str | None = None, now=None) -> DataFrame:
-    """Write every AOI's delivery (inventory, solar and heater layers, manifest)
-    and return the rows written per AOI and layer, read back from storage."""
+def run_write_delivery(spark: SparkSession, root: str, out: str | None = None, now=None, ordinals=None, event_id=None,
+                       profile: INV.DeliveryProfile = INV.DeliveryProfile(), metadata: str = "fixed") -> DataFrame:
+    """Write the delivery (inventory, solar and heater layers, manifest) of every
+    AOI, or of those picked by position or event id, and return the rows written per AOI and layer, read back from storage."""
     from inventa.plans import delivery as DL
     from inventa.session import work_dir
 
     path = out or work_dir(spark, "deliveries")
-    DL.write_delivery(spark, root, path, now=_now_or_catalogue(spark, root, now))
+    aois = A.select_aois(INV.load_aois(spark, root), ordinals, event_id)
+    DL.write_delivery(spark, root, path, _now_or_catalogue(spark, root, now), aois, profile=profile, metadata=metadata)
     return DL.delivered_counts(spark, path)
 
 

@@ -63,15 +63,19 @@ def kml_aois(kml_files: DataFrame) -> DataFrame:
 def list_aois(files: DataFrame, kml_files: DataFrame, check_nonempty: bool = True) -> DataFrame:
     """Numbered AOIs: catalogue event collections first, then KML placemarks.
 
-    Columns: ``aoi_ordinal, name, source_type, source_path, collection_id,
-    layer, geometry, geom_type, xmin, ymin, xmax, ymax, geometry_wkt`` and the
-    catalogue's own event id and name. Raises ``ValueError`` when no AOI is
+    Columns: ``aoi_ordinal, aoi_id, name, source_type, source_path,
+    collection_id, layer, geometry, geom_type, xmin, ymin, xmax, ymax,
+    geometry_wkt`` and the catalogue's own event id and name. The ordinal is a
+    position and moves as the list grows; ``aoi_id`` comes from the collection,
+    or the KML file and placemark name, and stays. Raises ``ValueError`` when no AOI is
     found at all.
     """
     both = catalogue_aois(files).unionByName(kml_aois(kml_files))
     w = Window.orderBy("_src", "_k1", "_k2", "_k3")
+    base = F.coalesce("collection_id", F.concat_ws("/", "source_path", "name"))
     aois = (
         both.withColumn("aoi_ordinal", F.row_number().over(w).cast("long"))
+        .withColumn("aoi_id", F.concat_ws(".", base, F.row_number().over(Window.partitionBy(base).orderBy("aoi_ordinal"))))
         .withColumn("geom_type", F.when(F.size("geometry") > 1, "MultiPolygon").otherwise("Polygon"))
         .withColumns(G.bounds("geometry"))
         .withColumn("geometry_wkt", G.polygon_wkt("geometry"))

@@ -1,13 +1,13 @@
 """A delivery that stops midway goes on where it stopped."""
 
 import datetime as dt
-import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from inventa.plans import delivery as DL
 from inventa.plans import inventory as INV
+from inventa.plans import jobs as J
 
 NOW = dt.datetime(2025, 1, 1)
 
@@ -16,8 +16,9 @@ def _rows(spark, out):
     return sorted(map(str, DL.scan_deliveries(spark, out).collect()))
 
 
-def _files(out, ordinals):
-    return {os.path.join(d, f) for n in ordinals for d, _, fs in os.walk(f"{out}/inventory/aoi_ordinal={n}") for f in fs}
+def _files(spark, out, ordinals):
+    inv = spark.read.parquet(f"{out}/inventory").where(F.col("aoi_ordinal").isin(ordinals))
+    return {r.file_path for r in inv.select("_metadata.file_path").distinct().collect()}
 
 
 def test_stopped_delivery_resumes(spark, small, tmp_path, monkeypatch):
@@ -40,8 +41,41 @@ def test_stopped_delivery_resumes(spark, small, tmp_path, monkeypatch):
 
     done = sorted(r.aoi_ordinal for r in DL.done_aois(spark, stopped).collect())
     assert len(done) == 2
-    before = _files(stopped, done)
+    before = _files(spark, stopped, done)
+    assert before
     again = DL.write_delivery(spark, small, stopped, NOW, aois, regularize=False, skip_done=True)
     assert not {r.aoi_ordinal for r in again.collect()} & set(done)
-    assert _files(stopped, done) == before
+    assert _files(spark, stopped, done) == before
     assert _rows(spark, stopped) == _rows(spark, whole)
+
+
+def test_later_delivery_replaces_moved_aois_and_emptied_layers(spark, small, tmp_path, monkeypatch):
+    """The AOIs have moved in the list, and their solar panels are gone."""
+    out, aois = str(tmp_path), INV.load_aois(spark, small)
+    DL.write_delivery(spark, small, out, NOW, aois, regularize=False, group_size=100)
+    before = {(r.delivery, r.layer): r.n_rows for r in DL.delivered_counts(spark, out).collect()}
+    assert any(layer == "solar_panels" for _, layer in before)
+
+    layers_of = INV.aoi_layers
+
+    def without_panels(*args, **options):
+        layers = layers_of(*args, **options)
+        layers.roof_features = layers.roof_features.where("layer <> 'solar_panels'")
+        return layers
+
+    monkeypatch.setattr(INV, "aoi_layers", without_panels)
+    moved = aois.withColumn("aoi_ordinal", F.col("aoi_ordinal") + 1)
+    DL.write_delivery(spark, small, out, NOW, moved, regularize=False, group_size=100)
+    after = {(r.delivery, r.layer): r.n_rows for r in DL.delivered_counts(spark, out).collect()}
+    assert after == {k: n for k, n in before.items() if k[1] != "solar_panels"}
+
+
+def test_inventory_of_chosen_aois(spark, small):
+    profile = INV.DeliveryProfile(camera="a camera")
+    some = J.run_extract_inventory(spark, small, regularize=False, ordinals=[2, 3], profile=profile)
+    every = J.run_extract_inventory(spark, small, regularize=False).where("aoi_ordinal IN (2, 3)")
+    ids = ["aoi_ordinal", "PEID"]
+    assert sorted(map(tuple, some.select(ids).collect())) == sorted(map(tuple, every.select(ids).collect()))
+    assert some.where("CAMERATECHNOLOGY <> 'a camera'").isEmpty()
+    with pytest.raises(ValueError, match="outside"):
+        J.run_extract_inventory(spark, small, ordinals=[0])

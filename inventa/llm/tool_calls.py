@@ -5,9 +5,10 @@ stands for the result of another call of the conversation; calls are ordered so
 that each comes after those it needs. Arguments are checked against the schema of
 their tool. Each call becomes one JSON object with sorted keys and no white space.
 
-Of repeated calls or results of one id the earliest stays. What is missing or wrong
-is named in ``problems``, and the row stays: calls without a result, results without
-a call, unknown tools, arguments that aren't a JSON object or break the schema,
+Of repeated calls or results of one id the earliest are joined, and references mean
+that call. What is missing or wrong is named in ``problems``, and the row stays: later
+calls and results of a used id, those without an id, calls without a result, results
+without a call, unknown tools, arguments that aren't a JSON object or break the schema,
 references to unknown calls and calls that need each other in a circle.
 """
 
@@ -17,12 +18,13 @@ import json
 import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from inventa.session import materialize, ship_package
 
 _KEY = ["conv_id", "call_id"]
+_HAS_KEY = "conv_id IS NOT NULL AND call_id IS NOT NULL"
 _TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "number": (int, float), "integer": int, "null": type(None)}
 
 
@@ -69,30 +71,45 @@ def _steps(calls: DataFrame, needs: DataFrame) -> DataFrame:
     return done
 
 
+def _numbered(rows: DataFrame, *order: str) -> DataFrame:
+    """Rows with an id, with ``nth``: 1 for the earliest of each id."""
+    return rows.where(_HAS_KEY).withColumn("nth", F.row_number().over(Window.partitionBy(*_KEY).orderBy(*order)))
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
     """``calls`` has ``conv_id, call_id, turn, name, arguments`` (JSON text) and
-    ``results`` has ``conv_id, call_id, turn, content``. Returns one row per id:
+    ``results`` has ``conv_id, call_id, turn, content``. Returns one row for each call
+    with its result, and one for each call or result that can't be joined:
     ``conv_id, call_id, turn, step, problems`` and ``message``, the canonical JSON.
-    Ordered by ``step``, then ``turn``, every call follows those it needs."""
+    Ordered by ``step``, then ``turn``, every call follows those it needs. Nothing can
+    refer to later calls of a used id or calls without one; they get no step, and
+    their own references aren't looked up."""
     ship_package(calls.sparkSession)
-    first = calls.where("call_id IS NOT NULL").groupBy(*_KEY).agg(F.min(F.struct("turn", "name", "arguments")).alias("c"))
-    first = materialize(first.select(*_KEY, "c.*"), "calls")
-    answers = results.where("call_id IS NOT NULL").groupBy(*_KEY).agg(F.min(F.struct("turn", "content")).alias("r"))
+    numbered = materialize(_numbered(calls.select(*_KEY, "turn", "name", "arguments"), "turn", "name", "arguments"), "calls")
+    first = numbered.where("nth = 1").drop("nth")
     named = first.select(*_KEY, F.explode(F.array_distinct(F.expr(r"""regexp_extract_all(arguments, '"\\$([^"]+)"', 1)"""))).alias("needed"))
     ids = first.select("conv_id", F.col("call_id").alias("needed"))
     steps = _steps(first, named.join(ids, ["conv_id", "needed"], "left_semi").select(*_KEY, "needed"))
     unknown = named.join(ids, ["conv_id", "needed"], "left_anti").groupBy(*_KEY).agg(F.sort_array(F.collect_set("needed")).alias("unknown"))
-    rows = first.join(steps, _KEY, "left").join(unknown, _KEY, "left").withColumn("called", F.lit(True)).join(answers, _KEY, "full").select(
-        *_KEY, F.coalesce("turn", "r.turn").alias("turn"), "step", "called", "name", "arguments", "unknown",
-        F.col("r").isNotNull().alias("answered"), F.col("r.content").alias("content"))
+    linked = first.join(steps, _KEY, "left").join(unknown, _KEY, "left").withColumn("called", F.lit(True)).alias("c")
+    answers = _numbered(results, "turn", "content").alias("r")
+    # Later results of an id meet no call, so the full join keeps them as rows of their own.
+    rows = linked.join(answers, F.expr("c.conv_id = r.conv_id AND c.call_id = r.call_id AND r.nth = 1"), "full").select(
+        *(F.coalesce(f"c.{n}", f"r.{n}").alias(n) for n in (*_KEY, "turn")), "step", F.coalesce("called", F.lit(False)).alias("called"),
+        "name", "arguments", "unknown", F.col("r.nth").isNotNull().alias("answered"), "content", F.coalesce("called", F.col("r.nth") == 1).alias("earliest"))
+    for alone, called in ((numbered.where("nth > 1"), True), (calls.where(f"NOT ({_HAS_KEY})"), True), (results.where(f"NOT ({_HAS_KEY})"), False)):
+        rows = rows.unionByName(alone.select(*(n for n in alone.columns if n in rows.columns), F.lit(called).alias("called"),
+                                             F.lit(not called).alias("answered"), F.lit(False).alias("earliest")), allowMissingColumns=True)
 
     def write(batches):
         for b in batches:
             problems, messages = [], []
             for r in b.to_pylist():
                 found, arguments = [], None
+                keyless = [f"no {n}" for n in _KEY if r[n] is None]
+                found += keyless or ["id used before"] * (not r["earliest"])
                 if not r["called"]:
-                    found.append("result without a call")
+                    found += ["result without a call"] * (not found)
                 else:
                     try:
                         arguments = json.loads(r["arguments"] or "")
@@ -105,7 +122,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
                     else:
                         found += schema_problems(arguments, schemas[r["name"]])
                     found += [f"unknown call {u}" for u in r["unknown"] or []]
-                    found += ["needs itself"] * (r["step"] is None) + ["no result"] * (not r["answered"])
+                    found += ["needs itself"] * (r["earliest"] and r["step"] is None) + ["no result"] * (not r["answered"])
                 problems.append(found)
                 messages.append(canonical_json({"arguments": arguments, "id": r["call_id"], "name": r["name"], "result": r["content"]}))
             yield pa.RecordBatch.from_arrays([*(b.column(n) for n in ("conv_id", "call_id", "turn", "step")),

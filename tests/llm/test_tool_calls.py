@@ -20,12 +20,28 @@ def test_links_orders_and_names_problems(spark):
              (1, "a", 9, "add", '{"a": 99}'), (1, "x", 4, "add", '{"a": "$y"}'), (1, "y", 5, "add", '{"a": "$x"}'),
              (2, "a", 1, "sub", "{}"), (2, "b", 1, None, None), (2, "m", 1, "add", '{"a": "$gone"}'), (2, None, 1, "add", "{}")]
     results = [(1, i, 6, f"é {i}") for i in "abcxy"] + [(1, "a", 7, "later"), (2, "a", 2, None), (2, "z", 2, "alone"), (2, "m", 3, "")]
-    got = {(r.conv_id, r.call_id): r for r in link_tool_calls(
+    rows = link_tool_calls(
         spark.createDataFrame(calls, "conv_id long, call_id string, turn long, name string, arguments string"),
-        spark.createDataFrame(results, "conv_id long, call_id string, turn long, content string"), SCHEMAS).collect()}
+        spark.createDataFrame(results, "conv_id long, call_id string, turn long, content string"), SCHEMAS).collect()
+    apart = [r for r in rows if {"id used before", "no call_id"} & set(r.problems)]
+    assert sorted((r.conv_id, r.call_id or "", r.turn) for r in apart) == [(1, "a", 7), (1, "a", 9), (2, "", 1)]
+    got = {(r.conv_id, r.call_id): r for r in rows if r not in apart}
+    assert len(got) + len(apart) == len(rows)
     assert [got[1, i].step for i in "abcxy"] == [0, 1, 2, None, None]
     assert {k: r.problems for k, r in got.items() if r.problems} == {
         (1, "x"): ["needs itself"], (1, "y"): ["needs itself"], (2, "a"): ["unknown tool"],
         (2, "b"): ["arguments are not a JSON object", "no result"], (2, "m"): ["unknown call gone"], (2, "z"): ["result without a call"]}
     assert got[1, "a"].message == '{"arguments":{"a":2},"id":"a","name":"add","result":"é a"}'
     assert all(json.loads(r.message)["id"] == r.call_id for r in got.values())
+
+
+def test_keeps_used_and_missing_ids(spark):
+    calls = [(1, "a", 1, "add", '{"a": 1}'), (1, "a", 3, "add", '{"a": 2}'), (1, "a", 3, "add", '{"a": 2}'),
+             (1, None, 5, "add", '{"a": 3}'), (None, "a", 6, "add", '{"a": 4}')]
+    results = [(1, "a", 2, "one"), (1, "a", 4, "two"), (1, None, 7, "three"), (1, "b", 8, "four"), (1, "b", 9, "five")]
+    got = link_tool_calls(spark.createDataFrame(calls, "conv_id long, call_id string, turn long, name string, arguments string"),
+                          spark.createDataFrame(results, "conv_id long, call_id string, turn long, content string"), SCHEMAS).collect()
+    assert sorted((r.turn, r.problems, (json.loads(r.message)["arguments"] or {}).get("a"), json.loads(r.message)["result"]) for r in got) == [
+        (1, [], 1, "one"), (3, ["id used before", "no result"], 2, None), (3, ["id used before", "no result"], 2, None),
+        (4, ["id used before"], None, "two"), (5, ["no call_id", "no result"], 3, None), (6, ["no conv_id", "no result"], 4, None),
+        (7, ["no call_id"], None, "three"), (8, ["result without a call"], None, "four"), (9, ["id used before"], None, "five")]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +29,7 @@ STRUCTURE_COLS = (
     "roof_condition_general", "roof_tree_overlap_pct", "imagery_collection_name", "region",
     "geom_type", "geometry", "xmin", "ymin", "xmax", "ymax",
 )
+PARCEL_COLS = ("parcel_id", "region", "geom_type", "geometry", "xmin", "ymin", "xmax", "ymax")
 ROOF_COLS = ("feature_id", "layer", "region", "geom_type", "geometry", "xmin", "ymin", "xmax", "ymax")
 # Roof layers flagged in the delivery: output prefix -> stored layer name.
 FLAG_LAYERS = {"solar": "solar_panels", "heater": "pool_heaters"}
@@ -72,9 +74,22 @@ def load_aois(spark: SparkSession, root: str, refresh: bool = False) -> DataFram
     return _AOI_LISTS[key][1]
 
 
+def _optional_layer(spark: SparkSession, root: str, name: str, columns) -> DataFrame:
+    """A layer that may not have been delivered; it is empty then, with
+    ``columns`` typed as those of the buildings or else as text."""
+    try:
+        return read_table(spark, root, name)
+    except AnalysisException as absent:
+        if absent.getCondition() != "PATH_NOT_FOUND":
+            raise
+    like = read_table(spark, root, "structures").where("false")
+    return like.select(*(F.col(c) if c in like.columns else F.lit(None).cast("string").alias(c) for c in columns))
+
+
 def aoi_layers(spark: SparkSession, root: str, aois: DataFrame | None = None, with_roof: bool = True,
                with_parcels: bool = True, with_structures: bool = True) -> AoiLayers:
     """The AOI list and the layers filtered to it (whole rows, one per AOI met).
+    Parcels and roof features are empty if they weren't delivered.
 
     The AOI boxes (one per AOI: a small list) are pushed to each scan as
     range predicates on the stored bounds before the exact test.
@@ -89,12 +104,12 @@ def aoi_layers(spark: SparkSession, root: str, aois: DataFrame | None = None, wi
         s_in = S.filter_by_aoi(st, aois, metres=True, boxes=boxes)
     p_in = None
     if with_parcels:
-        pa = read_table(spark, root, "parcels").where(F.col("geometry").isNotNull())
+        pa = _optional_layer(spark, root, "parcels", PARCEL_COLS).where(F.col("geometry").isNotNull())
         pa = S.prefilter_aoi_boxes(P.conform_parcels(pa), boxes, metres=False)
         p_in = S.filter_by_aoi(pa, aois, boxes=boxes)
     r_in = None
     if with_roof:
-        rf = read_table(spark, root, "roof_features").select(*ROOF_COLS)
+        rf = _optional_layer(spark, root, "roof_features", ROOF_COLS).select(*ROOF_COLS)
         r_in = S.filter_by_aoi(S.prefilter_aoi_boxes(rf, boxes, metres=True), aois, metres=True, boxes=boxes)
     return AoiLayers(aois, s_in, p_in, r_in, {"boxes": boxes})
 

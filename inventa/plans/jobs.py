@@ -508,11 +508,17 @@ def run_utm_zone_by_aoi(spark: SparkSession, root: str) -> DataFrame:
 
 def run_extract_inventory(spark: SparkSession, root: str, dedup: bool = True, regularize: bool = True, ordinals=None,
                           event_id=None, profile: INV.DeliveryProfile = INV.DeliveryProfile(),
-                          metadata: str = "fixed") -> DataFrame:
-    """The 75-column inventory (plus ``aoi_ordinal``) of every AOI, or of those
-    picked by position or event id."""
-    layers = INV.aoi_layers(spark, root, A.select_aois(INV.load_aois(spark, root), ordinals, event_id))
-    return INV.extract_inventory(spark, root, dedup, regularize, profile, layers, metadata)
+                          metadata: str = "fixed", out: str | None = None, now=None) -> DataFrame:
+    """Publish the inventory, solar and heater layers and manifest of every AOI, or
+    of those picked by position or event id, under ``out`` (default a new folder).
+    Returns the 75-column inventory (plus ``aoi_ordinal``), read back from there."""
+    from inventa.plans import delivery as DL
+    from inventa.session import work_dir
+
+    path = out or work_dir(spark, "deliveries")
+    aois = A.select_aois(INV.load_aois(spark, root), ordinals, event_id)
+    written = DL.write_delivery(spark, root, path, _now_or_catalogue(spark, root, now), aois, regularize, profile, metadata, dedup=dedup)
+    return DL.delivered_inventory(spark, path, written)
 
 
 def run_extract_inventory_legacy(spark: SparkSession, root: str) -> DataFrame:

@@ -79,3 +79,26 @@ def test_inventory_of_chosen_aois(spark, small):
     assert some.where("CAMERATECHNOLOGY <> 'a camera'").isEmpty()
     with pytest.raises(ValueError, match="outside"):
         J.run_extract_inventory(spark, small, ordinals=[0])
+
+
+def test_inventory_is_published_with_side_layers_and_manifest(spark, small, tmp_path):
+    out = str(tmp_path)
+    inv = J.run_extract_inventory(spark, small, regularize=False, out=out, now=NOW)
+    want = INV.extract_inventory(spark, small, regularize=False)
+    assert inv.dtypes == want.dtypes
+    assert sorted(map(str, inv.collect())) == sorted(map(str, want.collect()))
+    layers = {r.layer: r.n for r in DL.delivered_counts(spark, out).groupBy("layer").agg(F.sum("n_rows").alias("n")).collect()}
+    assert set(layers) == set(DL.LAYER_FOLDERS)
+    assert layers["inventory"] == inv.count() and layers["manifest"] == INV.load_aois(spark, small).count()
+
+
+@pytest.mark.parametrize("absent", ["roof_features", "parcels"])
+def test_layers_not_delivered_are_empty(spark, small, tmp_path, absent):
+    for name in {"structures", "parcels", "roof_features", "catalog_files", "kml_files"} - {absent}:
+        (tmp_path / f"{name}.parquet").symlink_to(f"{small}/{name}.parquet")
+    inv = J.run_extract_inventory(spark, str(tmp_path), regularize=False)
+    if absent == "parcels":  # a building without a parcel isn't delivered
+        assert inv.count() == 0 and len(inv.columns) == 76
+    else:
+        assert inv.count() == J.run_inventory_core(spark, small).count() > 0
+        assert inv.where("ROOFSOLAR <> 'NO SOLAR PANEL' OR ROOFWATERHEATER <> 'NO WATER HEATER'").isEmpty()

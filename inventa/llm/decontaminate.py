@@ -22,7 +22,7 @@ from inventa.session import materialize
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 #: Fingerprints of texts with that similarity differ in about 10 of 64 bits, and rarely in more than this.
-MAX_BITS = 18
+MAX_BITS = 24
 #: Shingles of items that one scan of the documents looks for; more take further scans.
 SCANNED_SHINGLES = 100_000
 #: Items up to this number are sent to all executors, which takes a few MB.

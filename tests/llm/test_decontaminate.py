@@ -46,3 +46,11 @@ def test_empty_tables(spark):
     docs, items = spark.createDataFrame([(1, "a b c d e f")], "doc_id long, text string"), spark.createDataFrame([(1, "a b c d e f")], "item_id long, text string")
     assert [tuple(r) for r in find_items(docs, items).collect()] == [(1, 1, 1.0, 0)]
     assert find_items(docs.limit(0), items).count() == 0 and find_items(docs, items.limit(0)).count() == 0
+
+
+def test_finds_similar_texts_with_distant_fingerprints(spark):
+    """Nine shingles of which one differs, chosen so that 19 or 20 bits of the fingerprints differ."""
+    starts = {i: " ".join(f"w{12 * i + k}" for k in range(12)) for i in (3630, 4112, 4643, 5821, 6279, 6761)}
+    docs = spark.createDataFrame([(i, f"{s} changed") for i, s in starts.items()], "doc_id long, text string")
+    items = spark.createDataFrame([(i, f"{s} end") for i, s in starts.items()], "item_id long, text string")
+    assert {(r.id, r.item_id, r.similarity) for r in find_items(docs, items).collect()} == {(i, i, 0.8) for i in starts}

@@ -2,11 +2,10 @@
 
 ``F.median`` keeps every distinct value of a group in one aggregation
 buffer; for a continuous column and a group holding a third of a national
-table that buffer is a third of the table. Here the values are range
-partitioned on (group, value) instead: row ids from
-``monotonically_increasing_id`` then increase with (group, value) across the
-whole table, so a row's rank in its group follows from small per-partition
-counts, and only the one or two middle rows of each group are fetched.
+table that buffer is a third of the table. Here equal values of a group are
+counted first, so a very common value is one row. These rows are range
+partitioned on (group, value). Running sums of the counts, first over the
+partitions and then inside those that hold a middle value, give its rank.
 """
 
 from __future__ import annotations
@@ -29,20 +28,21 @@ def exact_medians(df: DataFrame, keys, values: dict) -> DataFrame:
         F.struct(F.lit(name).alias("_k"), c.cast("double").alias("_v")) for name, c in values.items()]))
     long = df.select(*keys, pairs.alias("_p")).select(*keys, "_p._k", "_p._v").where(
         F.col("_v").isNotNull() & ~F.isnan("_v"))
-    ranked = (long.repartitionByRange(parts, *keys, "_k", "_v").sortWithinPartitions(*keys, "_k", "_v")
-              .withColumn("_id", F.monotonically_increasing_id()))
-    ranked = materialize(ranked, "median-ranks")
     g = [*keys, "_k"]
-    per_part = ranked.groupBy(*g, (F.col("_id") / F.lit(2 ** 33)).cast("long").alias("_pid")).agg(
-        F.count(F.lit(1)).alias("_c"), F.min("_id").alias("_m"))
-    w = Window.partitionBy(*g).orderBy("_pid")
-    per_part = per_part.withColumn("_start", F.sum("_c").over(w) - F.col("_c")).withColumn(
-        "_n", F.sum("_c").over(Window.partitionBy(*g)))
-    targets = per_part.select(*g, "_pid", "_c", "_m", "_start", "_n", F.explode(F.array(
-        F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2))).alias("_r")).distinct()
-    hits = targets.where((F.col("_r") >= F.col("_start")) & (F.col("_r") < F.col("_start") + F.col("_c"))).select(
-        *g, (F.col("_m") + F.col("_r") - F.col("_start")).alias("_id"))
-    mids = ranked.join(hits, [*g, "_id"]).groupBy(*g).agg(F.avg("_v").alias("_med"))
+    counted = long.groupBy(*g, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    counted = materialize(counted.repartitionByRange(parts, *g, "_v").withColumn("_pid", F.spark_partition_id()), "median-counts")
+    per_part = counted.groupBy(*g, "_pid").agg(F.sum("_c").alias("_in_part"), F.min("_v").alias("_least"))
+    w = Window.partitionBy(*g).orderBy("_least")
+    per_part = per_part.withColumn("_start", F.sum("_in_part").over(w) - F.col("_in_part")).withColumn(
+        "_n", F.sum("_in_part").over(Window.partitionBy(*g)))
+    low, high = F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2)  # ranks of the middle values, from 0
+    middle = per_part.where((high >= F.col("_start")) & (low < F.col("_start") + F.col("_in_part"))).select(*g, "_pid", "_start", "_n")
+    same = [F.col(f"c.{k}").eqNullSafe(F.col(f"m.{k}")) for k in (*g, "_pid")]
+    near = counted.alias("c").join(middle.alias("m"), same).select("c.*", "_start", "_n")
+    end = F.col("_start") + F.sum("_c").over(Window.partitionBy(*g, "_pid").orderBy("_v"))
+    near = near.withColumn("_end", end)
+    holds = lambda rank: (rank >= F.col("_end") - F.col("_c")) & (rank < F.col("_end"))
+    mids = near.where(holds(low) | holds(high)).groupBy(*g).agg(F.avg("_v").alias("_med"))
     out = df.select(*keys).distinct()
     wide = mids.groupBy(*keys).agg(*[F.max(F.when(F.col("_k") == name, F.col("_med"))).alias(name) for name in values])
     return out.join(wide, keys, "left") if keys else wide

@@ -11,10 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from inventa.llm.alignment import align_documents
 from inventa.llm.bpe import encode_documents
 from inventa.llm.decontaminate import find_items
 from inventa.llm.exact import exact_duplicates
 from inventa.llm.licenses import scan_licenses
+from inventa.llm.merkle import folded, merkle_proofs, proof_digest, row_digest
 from inventa.llm.rules import fit_rules, score, with_statistics
 from inventa.llm.sharding import shard_documents
 from inventa.llm.simhash import near_duplicates
@@ -100,3 +102,22 @@ def encode_texts(spark: SparkSession, folder: str) -> DataFrame:
     found = encode_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"))
     return found.select(F.col("id").alias("doc_id"), "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two tokenizers meet in every document."""
+    found = align_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    return found.select(F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def prove_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle proof for every document, by language, checked against the root. Some rows are
+    changed by one character count before the check, which then has to fail."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.col("n_chars") + 1).otherwise(F.col("n_chars"))
+    leaves = read_table(spark, folder, "documents").select(
+        F.col("doc_id").alias("id"), F.col("lang").alias("grp"), row_digest(*columns).alias("leaf"),
+        row_digest(*columns[:3], changed, "text").alias("read"))
+    checked = merkle_proofs(leaves).withColumn("folded_root", folded("read", "proof"))
+    return checked.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", proof_digest("proof").alias("proof_sha256"),
+                          "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))

@@ -17,6 +17,7 @@ from inventa.llm.decontaminate import find_items
 from inventa.llm.exact import exact_duplicates
 from inventa.llm.licenses import scan_licenses
 from inventa.llm.merkle import folded, merkle_proofs, proof_digest, row_digest
+from inventa.llm.personal import CERTAIN, find_personal_data, fit_detector, made_up_examples
 from inventa.llm.rules import fit_rules, score, with_statistics
 from inventa.llm.sharding import shard_documents
 from inventa.llm.simhash import near_duplicates
@@ -104,6 +105,15 @@ def encode_texts(spark: SparkSession, folder: str) -> DataFrame:
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def locate_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document, as ``kind:start:end``; the digest covers what is certain."""
+    found = find_personal_data(read_table(spark, folder, "documents"), fit_detector(made_up_examples(spark)))
+    named = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+    certain = F.filter("spans", lambda s: s.certain)
+    counts = [F.size(F.filter(certain, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}") for kind in CERTAIN]
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(named(certain), 256).alias("base_sha256"), named(F.col("spans")).alias("spans"))
+
+
 def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
     """How the tokens of two tokenizers meet in every document."""
     found = align_documents(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))

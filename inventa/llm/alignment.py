@@ -121,14 +121,13 @@ class Alignment:
 
 def align_texts(texts: list[str | None], a_path: str, b_path: str) -> Alignment:
     bpe, pieces = load_bpe(a_path), load_pieces(b_path)
-    none, a, b = np.zeros(0, np.int64), [], []
+    a, b = [], []
     for text in texts:
-        raw = f" {text}".encode() if text else b""
-        x = np.frombuffer(bpe.encode_segment(f" {text}"), "<u4").astype(np.int64) if raw else none
-        y = np.array(pieces.core.encode(text), np.int64) if raw else none
-        same = all(b"".join(map(t.tokens.__getitem__, ids.tolist())) == raw for t, ids in ((bpe, x), (pieces, y)))
-        a.append(x if same else none)
-        b.append(y if same else none)
+        ids = pieces.core.encode(text) if text else []
+        # Byte-level tokens always join to their text; pieces may not.
+        same = ids and b"".join(map(pieces.tokens.__getitem__, ids)) == f" {text}".encode()
+        a.append(np.frombuffer(bpe.encode_segment(f" {text}") if same else b"", "<u4"))
+        b.append(np.array(ids if same else [], np.int64))
     return Alignment(a, b, _table(load_bpe, a_path)[0], _table(load_pieces, b_path)[0])
 
 

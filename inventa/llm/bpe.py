@@ -35,6 +35,9 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 #: Rows of output handed to Spark at a time, in bytes of text.
 SLICE_BYTES = 4 << 20
 
+#: White space of the split pattern, in runs longer than its matcher can step back over.
+_LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{65536,}")
+
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -61,6 +64,7 @@ class ByteBPE:
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         ranks = {bytes(names[c] for c in t): i for t, i in model["vocab"].items() if t not in self.special}
         self.core = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.piece = tiktoken.Encoding("one_piece", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
         self.tokens = [b""] * (1 + max([*ranks.values(), *self.special.values()]))
         for token, i in [*ranks.items(), *((t.encode(), i) for t, i in self.special.items())]:
             self.tokens[i] = token
@@ -72,7 +76,14 @@ class ByteBPE:
 
     def encode_segment(self, text: str) -> bytes:
         """Text without special tokens."""
-        return array("I", self.core.encode_ordinary(text)).tobytes()
+        ids, at = array("I"), 0
+        for run in _LONG_SPACE.finditer(text):
+            end = run.end() - (run.end() < len(text))  # the last one goes with the word after it
+            ids.extend(self.core.encode_ordinary(text[at:run.start()]))
+            ids.extend(self.piece.encode_ordinary(text[run.start():end]))
+            at = end
+        ids.extend(self.core.encode_ordinary(text[at:]))
+        return ids.tobytes()
 
     def encode(self, text: str) -> bytes:
         return b"".join(np.array([self.special[s]], "<u4").tobytes() if i % 2 else self.encode_segment(s)

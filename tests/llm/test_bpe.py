@@ -31,6 +31,14 @@ def test_chunks_join_to_the_librarys_tokens(library):
         assert bpe.decode(ids) == library.decode(want, skip_special_tokens=False)
 
 
+@pytest.mark.parametrize("space", [" ", "\n", "\t"])
+def test_long_runs_of_white_space(library, space):
+    chunks, run = ChunkEncoder(ByteBPE(PATH)), space * 2_000_000
+    for text in (run, f"two words{run}and more"):
+        want = np.array(library.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert chunks.encode(text) == chunks.bpe.encode(text) == want
+
+
 def test_shared_passages_are_encoded_once():
     rnd = random.Random(6)
     shared = " ".join(str(rnd.random()) for _ in range(2000))

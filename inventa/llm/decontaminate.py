@@ -1,11 +1,14 @@
 """Benchmark items that stand in documents.
 
-Windows of the length of an item are cut from a document wherever it shares five
-words in a row with any item; elsewhere no window can be similar. Each window gets
-a SimHash fingerprint. Fingerprints are cut into one block more than the bits that
-may differ, so a window and an item within that distance share a block, on which
-they are joined. Candidates are then verified exactly: of all five-word shingles
-of both, weighted by how often they occur, 80 % must be shared.
+Documents are searched for the five-word shingles of all items. Of every item a few
+shingles, those that the fewest other items have, decide which documents it is compared
+with: a text that shares 80 % of an item has at least one of them. So phrases that many
+items have in common don't pair them with every document that uses such a phrase.
+
+In those documents, windows of the item's length are cut out wherever a shingle of the
+item stands at its place. Windows and items get SimHash fingerprints, and pairs that
+differ in more bits than similar texts ever do are left out. The rest are verified
+exactly: of all shingles of both, weighted by how often they occur, 80 % must be shared.
 
 Words are runs of letters and digits in lower case. Nulls count as empty text.
 Items of fewer than five words are too short to tell a leak by and never match.
@@ -14,9 +17,10 @@ Repeated rows and ids count once. All steps are DataFrame operations.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from inventa.llm.rows import with_row_key
 from inventa.session import materialize
 
 SHINGLE_WORDS = 5
@@ -52,16 +56,8 @@ def _fingerprint(hashes: str) -> Column:
     return F.expr(f"aggregate(sequence(0, 63), 0L, (f, b) -> f | shiftleft(IF(2 * {ones} > size({hashes}), 1L, 0L), b))")
 
 
-def _blocks(fp: str, max_bits: int) -> Column:
-    ends = [64 * i // (max_bits + 1) for i in range(max_bits + 2)]
-    return F.explode(F.array(*(F.expr(f"struct({i} AS block, shiftrightunsigned({fp}, {a}) & {(1 << b - a) - 1}L AS bits)")
-                               for i, (a, b) in enumerate(zip(ends, ends[1:])))))
-
-
-def _counted_shingles(words: str) -> str:
-    """Shingles with the number of equal ones up to each, so that sets of them count repeats."""
-    shingles = f"transform(sequence(1, size({words}) - {SHINGLE_WORDS - 1}), i -> concat_ws(' ', slice({words}, i, {SHINGLE_WORDS})))"
-    return f"transform({shingles}, (s, i) -> struct(s, size(filter(slice({shingles}, 1, i + 1), x -> x = s)) AS n))"
+def _shingles(words: str) -> str:
+    return f"transform(sequence(1, size({words}) - {SHINGLE_WORDS - 1}), i -> concat_ws(' ', slice({words}, i, {SHINGLE_WORDS})))"
 
 
 def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id",
@@ -70,39 +66,43 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     """One row for each document and item found in it: ``id``, ``item_id``, the
     best ``similarity`` and ``at``, the word where that window begins (from 0)."""
     known = items.select(F.col(item_id_col).alias("item_id"), _once(_words(item_text_col)).alias("item_words"))
-    known = known.where(F.size("item_words") >= SHINGLE_WORDS).select("*", F.size("item_words").alias("length"), _once(_hashes("item_words")).alias("hashes"))
+    known = known.where(F.size("item_words") >= SHINGLE_WORDS).select("*", F.monotonically_increasing_id().alias("item"), _once(_hashes("item_words")).alias("hashes"))
     known = materialize(known.select("*", _fingerprint("hashes").alias("item_fp")), "items")
     few = known.count() <= BROADCAST_ITEMS
     sent = F.broadcast if few else lambda df: df
 
-    shingles = known.select("length", F.posexplode("hashes").alias("offset", "hash")).distinct()
+    shingles = known.select("item", F.size("hashes").alias("n"), F.posexplode("hashes").alias("offset", "hash"))
     distinct = shingles.select("hash").distinct()
     scans = -(-distinct.count() // scanned_shingles)
-    words = docs.select(F.col(id_col).alias("id"), _once(_words(text_col)).alias("words")).where(F.size("words") >= SHINGLE_WORDS)
-    found = words.limit(0).withColumn("shared", F.expr("array(struct(0 AS i, 0L AS hash))"))
+    rows, key = with_row_key(docs)
+    rows = rows.select(F.col(key).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    words = rows.select("row", _once(_words("text")).alias("words")).where(F.size("words") >= SHINGLE_WORDS)
+    hits = words.select("row", F.lit(0).alias("i"), F.lit(0).cast("long").alias("hash")).limit(0)
     for scan in range(scans):
         wanted = ", ".join(f"{r.hash}L" for r in distinct.where(F.pmod("hash", F.lit(scans)) == scan).collect())
         at = F.expr(f"filter(sequence(0, size(words) - {SHINGLE_WORDS}), i -> {_hash_at('words', 'i')} IN ({wanted}))")
-        hits = words.select("*", _once(at).alias("at")).where(F.size("at") > 0)
-        found = found.union(hits.select("id", "words", F.expr(f"transform(at, i -> struct(i, {_hash_at('words', 'i')} AS hash))")))
-    found = materialize(found.withColumn("row", F.monotonically_increasing_id()), "shared-shingles")
-
-    starts = found.select("row", F.explode("shared").alias("s")).select("row", "s.i", "s.hash").join(sent(shingles), "hash").select(
-        "row", "length", F.greatest(F.col("i") - F.col("offset"), F.lit(0)).alias("at")).distinct()
-    windows = starts.join(found.select("row", "id", "words"), "row").select(
-        "id", "length", "at", _once(F.expr("slice(words, at + 1, length)")).alias("window")).where(F.size("window") >= SHINGLE_WORDS)
-    windows = windows.select("*", _once(_hashes("window")).alias("own")).select("id", "length", "at", "window", _once(_fingerprint("own")).alias("fp"))
-
-    near = windows.select("*", _blocks("fp", max_bits).alias("b")).select("*", "b.*").join(
-        sent(known.select("item_id", "item_fp", "length", "item_words", _blocks("item_fp", max_bits).alias("b")).select(
-            "item_id", "item_fp", "length", "item_words", "b.*")), ["length", "block", "bits"])
-    near = near.where(F.expr(f"bit_count(fp ^ item_fp) <= {max_bits}")).groupBy("id", "item_id", "at", "length").agg(
-        F.first("window").alias("window"), F.first("item_words").alias("item_words"))
-    sets = near.select("id", "item_id", "at", _once(F.expr(_counted_shingles("window"))).alias("a"),
-                       _once(F.expr("item_words")).alias("item_words"))
-    sets = sets.select("id", "item_id", "at", "a", _once(F.expr(_counted_shingles("item_words"))).alias("b"))
-    shared = sets.select("id", "item_id", "at", "a", "b", _once(F.expr("size(array_intersect(a, b))")).alias("n"))
-    scored = shared.select("id", "item_id", "at", (F.col("n") / (F.size("a") + F.size("b") - F.col("n"))).alias("similarity"))
+        hits = hits.union(words.select("row", "words", F.explode(at).alias("i")).select("row", "i", F.expr(_hash_at("words", "i")).alias("hash")))
+    hits = materialize(hits, "shared-shingles")
+
+    # A similar text lacks less than this share of an item's shingles, so it has one of any larger set.
+    spread = shingles.join(shingles.groupBy("hash").agg(F.countDistinct("item").alias("items")), "hash")
+    rank = F.row_number().over(Window.partitionBy("item").orderBy("items", "hash", "offset"))
+    telling = spread.withColumn("rank", rank).where(F.col("rank") <= F.floor((1 - similarity) * F.col("n") + 1e-9) + 1).select("hash", "item").distinct()
+    paired = hits.select("row", "hash").distinct().join(sent(telling), "hash").select("row", "item").distinct()
+    placed = materialize(hits.join(paired, "row").join(sent(shingles), ["item", "hash"]).select(
+        "row", "item", "n", "offset", F.greatest(F.col("i") - F.col("offset"), F.lit(0)).alias("at")), "placed-shingles")
+    whole = placed.groupBy("row", "item", "n").agg(F.countDistinct("offset").alias("found")).where(F.col("found") >= similarity * F.col("n") - 1e-9)
+    starts = placed.select("row", "item", "at").distinct().join(whole.select("row", "item"), ["row", "item"])
+
+    windows = rows.join(starts, "row").select("*", _once(_words("text")).alias("words")).join(sent(known), "item").select(
+        "row", "id", "item", "item_id", "at", "item_fp", "item_words", _once(F.expr("slice(words, at + 1, size(item_words))")).alias("window"))
+    windows = windows.where(F.size("window") >= SHINGLE_WORDS).withColumn("own", _once(_hashes("window")))
+    near = windows.where(F.bit_count(F.col("item_fp").bitwiseXOR(_fingerprint("own"))) <= max_bits)
+
+    both = f"concat(transform({_shingles('window')}, s -> struct(s, 1 AS a, 0 AS b)), transform({_shingles('item_words')}, s -> struct(s, 0 AS a, 1 AS b)))"
+    pair = ["row", "id", "item", "item_id", "at"]
+    counts = near.select(*pair, F.explode(F.expr(both)).alias("s")).groupBy(*pair, "s.s").agg(F.sum("s.a").alias("a"), F.sum("s.b").alias("b"))
+    scored = counts.groupBy(*pair).agg((F.sum(F.least("a", "b")) / F.sum(F.greatest("a", "b"))).alias("similarity"))
     best = scored.where(F.col("similarity") >= similarity).groupBy("id", "item_id").agg(
         F.max(F.struct("similarity", (-F.col("at")).alias("at"))).alias("best"))
     return best.select("id", "item_id", "best.similarity", (-F.col("best.at")).alias("at"))

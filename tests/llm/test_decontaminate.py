@@ -54,3 +54,14 @@ def test_finds_similar_texts_with_distant_fingerprints(spark):
     docs = spark.createDataFrame([(i, f"{s} changed") for i, s in starts.items()], "doc_id long, text string")
     items = spark.createDataFrame([(i, f"{s} end") for i, s in starts.items()], "item_id long, text string")
     assert {(r.id, r.item_id, r.similarity) for r in find_items(docs, items).collect()} == {(i, i, 0.8) for i in starts}
+
+
+def test_many_items_of_one_length_that_share_phrases(spark):
+    """Every item begins with the same words, which stand in every document too; some documents hold an item."""
+    rnd = random.Random(9)
+    text = lambda n: " ".join(f"w{rnd.randrange(5000)}" for _ in range(n))
+    phrase = "which of the following answers is right"
+    items = [(i, f"{phrase} {text(23)}") for i in range(2000)]
+    docs = [(i, f"{text(60)} {phrase} {text(40)}" + (f" {items[i][1]} {text(5)}" if i % 5 == 0 else "")) for i in range(2000)]
+    got = find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.id, r.item_id, r.similarity) for r in got} == {(i, i, 1.0) for i in range(0, 2000, 5)}

@@ -1,37 +1,72 @@
 """Tool calls of conversations, joined to their results and written as canonical JSON.
 
-Calls and results are joined by conversation and call id. An argument ``"$id"``
-stands for the result of another call of the conversation; calls are ordered so
-that each comes after those it needs. Arguments are checked against the schema of
+Calls and results are joined by conversation and call id. An argument
+``{"$result": "id"}`` stands for the result of another call of the conversation; calls
+are ordered so that each comes after those it needs. Arguments are checked against the schema of
 their tool. Each call becomes one JSON object with sorted keys and no white space.
 
 Of repeated calls or results of one id the earliest are joined, and references mean
 that call. What is missing or wrong is named in ``problems``, and the row stays: later
 calls and results of a used id, those without an id, calls without a result, results
 without a call, unknown tools, arguments that aren't a JSON object or break the schema,
-references to unknown calls and calls that need each other in a circle.
+references to unknown calls and calls that need each other in a circle. Arguments that
+aren't JSON, have numbers without a JSON form or nest too deeply are kept as text.
 """
 
 from __future__ import annotations
 
 import json
+import math
 import re
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from inventa.session import materialize, ship_package
 
 _KEY = ["conv_id", "call_id"]
 _HAS_KEY = "conv_id IS NOT NULL AND call_id IS NOT NULL"
+_REFERENCE = "$result"
 _TYPES = {"object": dict, "array": list, "string": str, "boolean": bool, "number": (int, float), "integer": int, "null": type(None)}
 
 
+def _number(text: str) -> float:
+    if not math.isfinite(value := float(text)):
+        raise ValueError(f"{text} has no JSON form")
+    return value
+
+
+def parse_arguments(text: str | None):
+    """The value of a JSON text, or the text itself if it has none."""
+    try:
+        return json.loads(text or "", parse_constant=_number, parse_float=_number)
+    except (ValueError, RecursionError):
+        return text
+
+
+def references(value) -> set[str]:
+    """The ids of the calls whose results a value stands for."""
+    found, open_ = set(), [value]
+    while open_:
+        value = open_.pop()
+        if _is_reference(value):
+            found.add(value[_REFERENCE])
+        elif isinstance(value, (dict, list)):
+            open_ += value.values() if isinstance(value, dict) else value
+    return found
+
+
+def _is_reference(value) -> bool:
+    return isinstance(value, dict) and value.keys() == {_REFERENCE} and isinstance(value[_REFERENCE], str)
+
+
 def schema_problems(value, schema: dict, at: str = "") -> list[str]:
     """Where a value breaks a JSON schema (type, enum, required, properties,
     additionalProperties, items, minimum, maximum). References fit any type."""
-    if isinstance(value, str) and re.fullmatch(r"\$.+", value):
+    if _is_reference(value):
         return []
     where, kind = at or "arguments", schema.get("type")
     if kind and (not isinstance(value, _TYPES[kind]) or isinstance(value, bool) and kind in ("number", "integer")):
@@ -53,7 +88,15 @@ def schema_problems(value, schema: dict, at: str = "") -> list[str]:
 
 
 def canonical_json(value) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """Halves of surrogate pairs have no UTF-8 form and stay escaped."""
+    text = json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False)
+    return re.sub("[\ud800-\udfff]", lambda half: f"\\u{ord(half[0]):04x}", text)
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _named_calls(arguments: pd.Series) -> pd.Series:
+    valid = lambda i: i.encode("utf-8", "replace").decode()
+    return arguments.map(lambda text: sorted({valid(i) for i in references(parse_arguments(text))}))
 
 
 def _steps(calls: DataFrame, needs: DataFrame) -> DataFrame:
@@ -87,7 +130,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
     ship_package(calls.sparkSession)
     numbered = materialize(_numbered(calls.select(*_KEY, "turn", "name", "arguments"), "turn", "name", "arguments"), "calls")
     first = numbered.where("nth = 1").drop("nth")
-    named = first.select(*_KEY, F.explode(F.array_distinct(F.expr(r"""regexp_extract_all(arguments, '"\\$([^"]+)"', 1)"""))).alias("needed"))
+    named = first.select(*_KEY, F.explode(_named_calls("arguments")).alias("needed"))
     ids = first.select("conv_id", F.col("call_id").alias("needed"))
     steps = _steps(first, named.join(ids, ["conv_id", "needed"], "left_semi").select(*_KEY, "needed"))
     unknown = named.join(ids, ["conv_id", "needed"], "left_anti").groupBy(*_KEY).agg(F.sort_array(F.collect_set("needed")).alias("unknown"))
@@ -111,10 +154,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
                 if not r["called"]:
                     found += ["result without a call"] * (not found)
                 else:
-                    try:
-                        arguments = json.loads(r["arguments"] or "")
-                    except ValueError:
-                        arguments = r["arguments"]
+                    arguments = parse_arguments(r["arguments"])
                     if not isinstance(arguments, dict):
                         found.append("arguments are not a JSON object")
                     elif r["name"] not in schemas:
@@ -124,7 +164,11 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
                     found += [f"unknown call {u}" for u in r["unknown"] or []]
                     found += ["needs itself"] * (r["earliest"] and r["step"] is None) + ["no result"] * (not r["answered"])
                 problems.append(found)
-                messages.append(canonical_json({"arguments": arguments, "id": r["call_id"], "name": r["name"], "result": r["content"]}))
+                message = {"arguments": arguments, "id": r["call_id"], "name": r["name"], "result": r["content"]}
+                try:
+                    messages.append(canonical_json(message))
+                except RecursionError:  # writing ends at less depth than reading
+                    messages.append(canonical_json(message | {"arguments": r["arguments"]}))
             yield pa.RecordBatch.from_arrays([*(b.column(n) for n in ("conv_id", "call_id", "turn", "step")),
                                               pa.array(problems, pa.list_(pa.string())), pa.array(messages, pa.string())],
                                              ["conv_id", "call_id", "turn", "step", "problems", "message"])

@@ -9,16 +9,16 @@ SCHEMAS = {"add": {"type": "object", "required": ["a"], "properties": {"a": {"ty
 
 def test_schema():
     assert schema_problems({"a": 3, "b": [1, 2.5]}, SCHEMAS["add"]) == []
-    assert schema_problems({"a": "$other"}, SCHEMAS["add"]) == []
+    assert schema_problems({"a": {"$result": "other"}}, SCHEMAS["add"]) == []
     assert schema_problems({"b": ["x"]}, SCHEMAS["add"]) == ["arguments lacks a", "b[0] is not of type number"]
     assert schema_problems({"a": True}, SCHEMAS["add"]) == ["a is not of type integer"]
     assert schema_problems({"a": 10}, SCHEMAS["add"]) == ["a is out of range"]
 
 
 def test_links_orders_and_names_problems(spark):
-    calls = [(1, "c", 1, "add", '{"a": "$b"}'), (1, "b", 2, "add", '{"b": ["$a"], "a": 1}'), (1, "a", 3, "add", '{ "a" : 2 }'),
-             (1, "a", 9, "add", '{"a": 99}'), (1, "x", 4, "add", '{"a": "$y"}'), (1, "y", 5, "add", '{"a": "$x"}'),
-             (2, "a", 1, "sub", "{}"), (2, "b", 1, None, None), (2, "m", 1, "add", '{"a": "$gone"}'), (2, None, 1, "add", "{}")]
+    calls = [(1, "c", 1, "add", '{"a": {"$result": "b"}}'), (1, "b", 2, "add", '{"b": [{"$result": "a"}], "a": 1}'), (1, "a", 3, "add", '{ "a" : 2 }'),
+             (1, "a", 9, "add", '{"a": 99}'), (1, "x", 4, "add", '{"a": {"$result": "y"}}'), (1, "y", 5, "add", '{"a": {"$result": "x"}}'),
+             (2, "a", 1, "sub", "{}"), (2, "b", 1, None, None), (2, "m", 1, "add", '{"a": {"$result": "gone"}}'), (2, None, 1, "add", "{}")]
     results = [(1, i, 6, f"é {i}") for i in "abcxy"] + [(1, "a", 7, "later"), (2, "a", 2, None), (2, "z", 2, "alone"), (2, "m", 3, "")]
     rows = link_tool_calls(
         spark.createDataFrame(calls, "conv_id long, call_id string, turn long, name string, arguments string"),
@@ -35,6 +35,20 @@ def test_links_orders_and_names_problems(spark):
     assert all(json.loads(r.message)["id"] == r.call_id for r in got.values())
 
 
+def test_quoted_words_are_no_references(spark):
+    schemas = {"ask": {"type": "object", "properties": {"q": {"type": "string", "enum": ["$5 more"]}}}}
+    texts = ['{"q": "what is \\"$HOME\\"?"}', '{"q": "$5 more"}', '{"q": {"$result": "\\ud800"}}', '{"q": "\\ud800 \\ud83d\\ude00"}', '{"q": NaN}', '{"q": 1e999}',
+             "[" * 100_000, '{"a":' + "[" * 20_000 + "]" * 20_000 + "}"]
+    calls = spark.createDataFrame([(1, str(i), i, "ask", t) for i, t in enumerate(texts)], "conv_id long, call_id string, turn long, name string, arguments string")
+    results = spark.createDataFrame([(1, str(i), i, "") for i in range(len(texts))], "conv_id long, call_id string, turn long, content string")
+    got = {r.turn: r for r in link_tool_calls(calls, results, schemas).collect()}
+    not_allowed, no_object = ["q is not one of the values allowed"], ["arguments are not a JSON object"]
+    assert [got[i].problems for i in range(7)] == [not_allowed, [], ["unknown call ?"], not_allowed, no_object, no_object, no_object]
+    strict = lambda text: json.loads(text, parse_constant=lambda name: 1 / 0)
+    assert [strict(got[i].message)["arguments"] for i in (3, 4)] == [{"q": "\ud800 \U0001f600"}, texts[4]]
+    assert all(strict(got[i].message)["id"] == str(i) for i in range(7)) and got[7].message
+
+
 def test_keeps_used_and_missing_ids(spark):
     calls = [(1, "a", 1, "add", '{"a": 1}'), (1, "a", 3, "add", '{"a": 2}'), (1, "a", 3, "add", '{"a": 2}'),
              (1, None, 5, "add", '{"a": 3}'), (None, "a", 6, "add", '{"a": 4}')]

@@ -11,15 +11,16 @@ The pattern is a partition-based spatial join (Patel and DeWitt, 1996):
 4. the exact predicate runs, Arrow-batched, on what is left.
 
 Because the join key is the cell, Spark hash-partitions both sides by cell
-and AQE can split a hot cell. The small AOI side is broadcast only when its
-exploded cell count is below a checked bound; the AOI geometry itself is
-joined back by ``aoi_ordinal`` after the cell join so that it is not
-copied once per cell.
+and AQE can split a hot cell.
+
+Areas of interest are joined by a covering instead, which decides most rows
+without an exact test; it is broadcast only when its size is below a bound.
 """
 
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,16 +28,15 @@ from pyspark.sql import functions as F
 from inventa.functions import geometry as G
 from inventa.functions import geosql as GS
 from inventa.functions import udfs as U
-from inventa.session import spread
+from inventa.operators import covering as C
 
-# Default grid cell sizes: AOIs are large polygons, features are small.
-AOI_CELL_DEG = 0.05
+# Default grid cell sizes.
 FEATURE_CELL_DEG = 0.001
 FEATURE_CELL_M = 100.0
 # Contacts closer than this count as touching (degrees / metres).
 TOUCH_TOL_DEG = 1e-10
 TOUCH_TOL_M = 1e-7
-# Largest exploded AOI-cell table that is broadcast instead of shuffled.
+# Largest covering of AOIs, in rows and corners, that is broadcast instead of shuffled.
 BROADCAST_CELL_LIMIT = 2_000_000
 # Boxes spanning more grid cells than this are joined on a grid this many
 # times coarser, so one huge shape never explodes into a huge number of rows.
@@ -167,45 +167,41 @@ def aoi_box_list(aois: DataFrame) -> list:
             if r.xmin is not None]
 
 
-def filter_by_aoi(layer: DataFrame, aois: DataFrame, metres: bool = False, cell: float = AOI_CELL_DEG,
-                  tol: float = TOUCH_TOL_DEG, boxes: list | None = None) -> DataFrame:
+@dataclass(frozen=True)
+class AoiWindows:
+    """The covering of some areas (see :mod:`inventa.operators.covering`), made once for all layers."""
+
+    cells: DataFrame
+    cell: float
+    small: bool
+
+
+def aoi_windows(aois: DataFrame, boxes: list | None = None) -> AoiWindows:
+    cell = C.cell_size(aoi_box_list(aois) if boxes is None else boxes)
+    cells = C.aoi_covering(aois, cell)
+    size = cells.agg(F.count("*") + F.sum(F.coalesce(F.size(F.flatten(F.flatten("outline"))), F.lit(0)))).first()[0] or 0
+    return AoiWindows(cells, cell, size <= BROADCAST_CELL_LIMIT)
+
+
+def filter_by_aoi(layer: DataFrame, aois: DataFrame, metres: bool = False, tol: float = TOUCH_TOL_DEG,
+                  windows: AoiWindows | None = None) -> DataFrame:
     """Rows of ``layer`` whose shape meets an AOI polygon, one row per AOI met.
 
     For a metre layer (EPSG:3857) the bounds are mapped to degrees first and
-    the geometry is converted only for box candidates. The result is always
+    the geometry is converted only for candidates. The result is always
     in degrees: ``geometry`` and bounds are replaced, ``aoi_ordinal`` is
-    added, and nothing is clipped. ``boxes`` (from :func:`aoi_box_list`)
-    avoids recounting the AOI cells.
+    added, and nothing is clipped. Only rows near an AOI's outline are tested
+    in Python; for the others no geometry is sent there.
     """
+    windows = windows or aoi_windows(aois)
     if metres:
         layer = structures_in_degrees(layer)
-    aoi_cells = aois.select("aoi_ordinal", "xmin", "ymin", "xmax", "ymax")
-    n_cells = count_cells(boxes, cell) if boxes is not None else _estimate_cells(aois, cell)
-    pairs = box_pairs(layer, aoi_cells, cell, broadcast_right=n_cells <= BROADCAST_CELL_LIMIT, max_cells=None)
-    pairs = pairs.withColumnRenamed("r_aoi_ordinal", "aoi_ordinal").drop("r_xmin", "r_ymin", "r_xmax", "r_ymax")
+    cells = F.broadcast(windows.cells) if windows.small else windows.cells
+    near = layer.select("*", *C.window_key(windows.cell)).join(cells, ["level", "cx", "cy"])
     if metres:
-        pairs = pairs.withColumn("l_geometry", G.mercator_to_lonlat("l_geometry"))
-    pairs = spread(pairs, "aoi_ordinal", "l_xmin", "l_ymin")
-    shapes = F.broadcast(aois.select("aoi_ordinal", F.col("geometry").alias("_aoi_geom")))
-    pairs = pairs.join(shapes, "aoi_ordinal")
-    hit = pairs.where(U.st_intersects(F.col("l_geometry"), F.col("_aoi_geom"), tol)).drop("_aoi_geom")
-    return hit.select("aoi_ordinal", *[F.col(c).alias(c[2:]) for c in hit.columns if c.startswith("l_")])
-
-
-def count_cells(boxes: list, cell: float) -> int:
-    """Grid cells covered by a list of boxes."""
-    return sum((math.floor(b[2] / cell) - math.floor(b[0] / cell) + 1) * (math.floor(b[3] / cell) - math.floor(b[1] / cell) + 1)
-               for b in boxes)
-
-
-def _estimate_cells(aois: DataFrame, cell: float) -> int:
-    r = aois.agg(
-        F.sum(
-            (F.floor(F.col("xmax") / cell) - F.floor(F.col("xmin") / cell) + 1)
-            * (F.floor(F.col("ymax") / cell) - F.floor(F.col("ymin") / cell) + 1)
-        ).alias("n")
-    ).first()
-    return int(r.n or 0)
+        near = near.withColumn("geometry", G.mercator_to_lonlat("geometry"))
+    tested = U.st_intersects(F.when(F.col("outline").isNotNull(), F.col("geometry")), F.col("outline"), tol)
+    return near.where(F.col("outline").isNull() | tested).select("aoi_ordinal", *layer.columns)
 
 
 def flag_features(buildings: DataFrame, features: DataFrame, layers: dict, keys=("aoi_ordinal",),
@@ -262,13 +258,6 @@ def near_point(layer: DataFrame, x: float, y: float, radius: float) -> DataFrame
     return d.where(F.col("distance") <= F.lit(float(radius)))
 
 
-def cell_for(extent: float, target_cells: int = 16) -> float:
-    """A power-of-two cell size giving about ``target_cells`` across ``extent``."""
-    if extent <= 0:
-        return AOI_CELL_DEG
-    return 2.0 ** math.floor(math.log2(extent / target_cells))
-
-
 def rows_meeting(layer: DataFrame, features: DataFrame, key: str, cell: float, tol: float) -> DataFrame:
     """Rows of ``layer`` whose shape meets at least one feature, each row once
     (repeated rows stay repeated). Rows sharing ``key`` share their shape.

@@ -98,19 +98,20 @@ def aoi_layers(spark: SparkSession, root: str, aois: DataFrame | None = None, wi
     boxes = S.aoi_box_list(aois)
     if not boxes:
         raise ValueError("no area of interest found in the catalogue or the KML files")
+    windows = S.aoi_windows(aois, boxes)
     s_in = None
     if with_structures:
         st = S.prefilter_aoi_boxes(read_table(spark, root, "structures").select(*STRUCTURE_COLS), boxes, metres=True)
-        s_in = S.filter_by_aoi(st, aois, metres=True, boxes=boxes)
+        s_in = S.filter_by_aoi(st, aois, metres=True, windows=windows)
     p_in = None
     if with_parcels:
         pa = _optional_layer(spark, root, "parcels", PARCEL_COLS).where(F.col("geometry").isNotNull())
         pa = S.prefilter_aoi_boxes(P.conform_parcels(pa), boxes, metres=False)
-        p_in = S.filter_by_aoi(pa, aois, boxes=boxes)
+        p_in = S.filter_by_aoi(pa, aois, windows=windows)
     r_in = None
     if with_roof:
         rf = _optional_layer(spark, root, "roof_features", ROOF_COLS).select(*ROOF_COLS)
-        r_in = S.filter_by_aoi(S.prefilter_aoi_boxes(rf, boxes, metres=True), aois, metres=True, boxes=boxes)
+        r_in = S.filter_by_aoi(S.prefilter_aoi_boxes(rf, boxes, metres=True), aois, metres=True, windows=windows)
     return AoiLayers(aois, s_in, p_in, r_in, {"boxes": boxes})
 
 

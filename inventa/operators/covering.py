@@ -10,6 +10,9 @@ outline is.
 
 from __future__ import annotations
 
+from itertools import groupby, pairwise
+from operator import itemgetter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -47,34 +50,23 @@ def window_key(cell: float) -> list[Column]:
     return [F.expr(pick(range(LEVELS))).alias("level"), *(F.expr(f"CAST(floor({low} / {side}) AS BIGINT)").alias(c) for c, low in (("cx", "xmin"), ("cy", "ymin")))]
 
 
-def _cut(ring: np.ndarray, axis: int, limit: float, sign: int) -> np.ndarray:
-    """The part of a closed ring where ``sign * (coordinate - limit)`` isn't negative."""
-    if not len(ring):
-        return ring
-    after = np.roll(ring, -1, 0)
-    here, there = sign * (ring[:, axis] - limit), sign * (after[:, axis] - limit)
-    crosses = (here >= 0) != (there >= 0)
-    share = np.divide(here, here - there, out=np.zeros(len(ring)), where=crosses)
-    both = np.stack([ring, ring + share[:, None] * (after - ring)], 1)
-    return both[np.column_stack([here >= 0, crosses])]
-
-
-def _clipped(rings: list[list[np.ndarray]], box: tuple[float, float, float, float]) -> list:
-    found = []
-    for part in rings:
-        cut = []
-        for ring in part:
-            for axis, limit, sign in ((0, box[0], 1), (1, box[1], 1), (0, box[2], -1), (1, box[3], -1)):
-                ring = _cut(ring, axis, limit, sign)
-            if not len(ring):
-                if not cut:
-                    break
-                continue
-            closed = np.vstack([ring, ring[:1]])
-            cut.append((closed[:, 0].tolist(), closed[:, 1].tolist()))
-        if cut:
-            found.append(cut)
-    return found
+def _cut(ring: list[tuple], axis: int, limit: float, sign: int) -> list[tuple]:
+    """The part of a ring (its first corner not repeated) where ``sign * (coordinate - limit)`` isn't negative."""
+    out = []
+    for here, there in zip(ring, ring[1:] + ring[:1]):
+        a, b = sign * (here[axis] - limit), sign * (there[axis] - limit)
+        if a >= 0:
+            out.append(here)
+        if (a >= 0) != (b >= 0):
+            share = a / (a - b)
+            out.append((here[0] + share * (there[0] - here[0]), here[1] + share * (there[1] - here[1])))
+    return out
+
+
+def _strip(rings: list[list[list[tuple]]], axis: int, low: float, high: float) -> list[list[list[tuple]]]:
+    """The part of a shape between two parallels to an axis; parts without a shell are left out."""
+    cut = [[_cut(_cut(ring, axis, low, 1), axis, high, -1) for ring in part] for part in rings]
+    return [[ring for ring in part if ring] for part in cut if part[0]]
 
 
 def cover(geom: list, cell: float) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, list]]]:
@@ -92,14 +84,16 @@ def cover(geom: list, cell: float) -> tuple[list[tuple[int, int, int]], list[tup
         for dy in range(5):
             cells = low + (dx, dy)
             met.update(map(tuple, cells[(cells <= high).all(1)].tolist()))
-    runs, parts, rings = [], [], [[np.column_stack([xs, ys])[:-1 if (xs[0], ys[0]) == (xs[-1], ys[-1]) else None] for xs, ys in part if len(xs)] for part in geom]
-    pad, before = cell * _MARGIN, None
-    for cy, cx in sorted((y, x) for x, y in met):
-        if before and before[0] == cy and cx > before[1] + 1 and K.point_in_geom((before[1] + 2) * cell, (cy + 1) * cell, geom):
-            runs.append((cy, before[1] + 1, cx - 1))
-        before = cy, cx
-        if part := _clipped(rings, (cx * cell - pad, cy * cell - pad, (cx + 2) * cell + pad, (cy + 2) * cell + pad)):
-            parts.append((cx, cy, part))
+    runs, parts, pad = [], [], cell * _MARGIN
+    for (cy, cx), (next_y, next_x) in pairwise([*sorted((y, x) for x, y in met), (None, None)]):
+        if next_y == cy and next_x > cx + 1 and K.point_in_geom((cx + 2) * cell, (cy + 1) * cell, geom):
+            runs.append((cy, cx + 1, next_x - 1))
+    rings = [[list(zip(xs, ys))[:-1 if (xs[0], ys[0]) == (xs[-1], ys[-1]) else None] for xs, ys in part if xs] for part in geom]
+    for cx, column in groupby(sorted(met), key=itemgetter(0)):
+        strip = _strip(rings, 0, cx * cell - pad, (cx + 2) * cell + pad)
+        for _, cy in column:
+            if part := _strip(strip, 1, cy * cell - pad, (cy + 2) * cell + pad):
+                parts.append((cx, cy, [[tuple(map(list, zip(*ring, ring[0]))) for ring in rings] for rings in part]))
     return runs, parts
 
 
@@ -118,6 +112,6 @@ def aoi_covering(aois: DataFrame, cell: float) -> DataFrame:
                         [pa.array([level] * len(rows), pa.int32()), pa.array(first, pa.int64()), pa.array(last, pa.int64()), pa.array(cy, pa.int64()),
                          pa.array([ordinal] * len(rows), pa.int64()), K.encode_geoms(outline)], ["level", "first", "last", "cy", "aoi_ordinal", "outline"])
 
-    shapes = aois.select(F.col("aoi_ordinal").cast("long"), "geometry").repartition("aoi_ordinal")
+    shapes = aois.select(F.col("aoi_ordinal").cast("long"), "geometry").repartition(aois.sparkSession.sparkContext.defaultParallelism, "aoi_ordinal")
     found = shapes.mapInArrow(windows, f"level int, first long, last long, cy long, aoi_ordinal long, outline {_GEOMETRY}")
     return materialize(found, "aoi-windows").select("level", F.explode(F.sequence("first", "last")).alias("cx"), "cy", "aoi_ordinal", "outline")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from inventa.functions import geometry as G
 from inventa.functions import udfs as U
+from inventa.session import materialize
 
 # Parcel attributes carried into the inventory, in this order.
 PARCEL_FLAGS = (
@@ -80,7 +81,8 @@ def dedup_best_parcel(pairs: DataFrame, keys=("aoi_ordinal",), carry=()) -> Data
 
     Zero overlap can win; ties go to the lower ``parcel_id``, then the lower
     structure region, then the lower parcel region. ``n_candidates`` counts
-    the paired rows. ``carry`` names extra columns taken from the kept row.
+    the paired rows. ``carry`` names extra columns taken from the kept row;
+    outlines and other wide columns are better fetched by :func:`best_pairs`.
     """
     keys = list(keys)
     rank = F.struct(
@@ -97,6 +99,15 @@ def dedup_best_parcel(pairs: DataFrame, keys=("aoi_ordinal",), carry=()) -> Data
     return best.select(*keys, "structure_id", *[F.col("b." + c).alias(c) for c in value_cols], "n_candidates")
 
 
+def best_pairs(pairs: DataFrame, keys=("aoi_ordinal",)) -> DataFrame:
+    """The rows of ``pairs`` that :func:`dedup_best_parcel` keeps, with all their
+    columns and ``n_candidates``. Pairs are written once; their ranks are found from
+    a few narrow columns, and outlines are read for the kept rows only."""
+    written = materialize(pairs.withColumn("pair", F.monotonically_increasing_id()), "parcel-pairs")
+    best = dedup_best_parcel(written, keys, carry=("pair",)).select("pair", "n_candidates")
+    return written.join(best, "pair").drop("pair")
+
+
 def unmatched_structures(structures: DataFrame, parcels: DataFrame, keys=("aoi_ordinal",)) -> DataFrame:
     """Building rows with no parcel of the same id that has geometry.
 

@@ -183,6 +183,12 @@ def aoi_windows(aois: DataFrame, boxes: list | None = None) -> AoiWindows:
     return AoiWindows(cells, cell, size <= BROADCAST_CELL_LIMIT)
 
 
+def near_areas(layer: DataFrame, windows: AoiWindows) -> DataFrame:
+    """Rows of ``layer`` (bounds in degrees) in windows that areas meet, with ``aoi_ordinal`` and the area's ``outline`` there."""
+    cells = F.broadcast(windows.cells) if windows.small else windows.cells
+    return layer.select("*", *C.window_key(windows.cell)).join(cells, ["level", "cx", "cy"])
+
+
 def filter_by_aoi(layer: DataFrame, aois: DataFrame, metres: bool = False, tol: float = TOUCH_TOL_DEG,
                   windows: AoiWindows | None = None) -> DataFrame:
     """Rows of ``layer`` whose shape meets an AOI polygon, one row per AOI met.
@@ -196,8 +202,7 @@ def filter_by_aoi(layer: DataFrame, aois: DataFrame, metres: bool = False, tol:
     windows = windows or aoi_windows(aois)
     if metres:
         layer = structures_in_degrees(layer)
-    cells = F.broadcast(windows.cells) if windows.small else windows.cells
-    near = layer.select("*", *C.window_key(windows.cell)).join(cells, ["level", "cx", "cy"])
+    near = near_areas(layer, windows)
     if metres:
         near = near.withColumn("geometry", G.mercator_to_lonlat("geometry"))
     tested = U.st_intersects(F.when(F.col("outline").isNotNull(), F.col("geometry")), F.col("outline"), tol)

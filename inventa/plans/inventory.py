@@ -87,7 +87,7 @@ def _optional_layer(spark: SparkSession, root: str, name: str, columns) -> DataF
 
 
 def aoi_layers(spark: SparkSession, root: str, aois: DataFrame | None = None, with_roof: bool = True,
-               with_parcels: bool = True, with_structures: bool = True) -> AoiLayers:
+               with_parcels: bool = True, with_structures: bool = True, windows: S.AoiWindows | None = None) -> AoiLayers:
     """The AOI list and the layers filtered to it (whole rows, one per AOI met).
     Parcels and roof features are empty if they weren't delivered.
 
@@ -98,7 +98,7 @@ def aoi_layers(spark: SparkSession, root: str, aois: DataFrame | None = None, wi
     boxes = S.aoi_box_list(aois)
     if not boxes:
         raise ValueError("no area of interest found in the catalogue or the KML files")
-    windows = S.aoi_windows(aois, boxes)
+    windows = windows or S.aoi_windows(aois, boxes)
     s_in = None
     if with_structures:
         st = S.prefilter_aoi_boxes(read_table(spark, root, "structures").select(*STRUCTURE_COLS), boxes, metres=True)
@@ -115,6 +115,14 @@ def aoi_layers(spark: SparkSession, root: str, aois: DataFrame | None = None, wi
     return AoiLayers(aois, s_in, p_in, r_in, {"boxes": boxes})
 
 
+def rows_near(spark: SparkSession, root: str, aois: DataFrame, windows: S.AoiWindows) -> dict[int, int]:
+    """For every AOI, the building rows in the grid cells that it meets, counted from their bounds alone."""
+    boxes = S.aoi_box_list(aois)
+    bounds = S.structures_in_degrees(S.prefilter_aoi_boxes(read_table(spark, root, "structures").select(*S.BOUND_COLUMNS, "geometry"), boxes, metres=True))
+    near = S.near_areas(bounds, windows).groupBy("aoi_ordinal").count()
+    return {r.aoi_ordinal: 0 for r in aois.select("aoi_ordinal").collect()} | {r.aoi_ordinal: r["count"] for r in near.collect()}
+
+
 def buildings_of(s_in: DataFrame) -> DataFrame:
     """Distinct (AOI, building) with one footprint; copies share geometry."""
     return s_in.groupBy("aoi_ordinal", "structure_id").agg(
@@ -227,16 +235,13 @@ def inventory_rows(layers: AoiLayers, dedup: bool = True, regularize: bool = Fal
     attrs = ["is_primary", "roof_shape_majority", "roof_material_majority", "roof_condition_general",
              "roof_tree_overlap_pct", "imagery_collection_name", "footprint", "parcel_geometry",
              *P.PARCEL_FLAGS, *P.PARCEL_MEASURES]
-    if dedup:
-        kept = P.dedup_best_parcel(pairs, carry=attrs)
-    else:
-        kept = pairs.select("aoi_ordinal", "structure_id", "parcel_id", "structure_region", "parcel_region", "overlap",
-                            *attrs, F.lit(1).cast("long").alias("n_candidates"))
+    kept = P.best_pairs(pairs) if dedup else pairs.withColumn("n_candidates", F.lit(1).cast("long"))
+    kept = kept.select("aoi_ordinal", "structure_id", "parcel_id", "structure_region", "parcel_region", "overlap", *attrs, "n_candidates")
     kept = kept.withColumnRenamed("footprint", "geometry")
     if regularize:
         from inventa.operators import regularize as REG
 
-        kept = REG.regularize_in_aois(materialize(kept, "inventory-dedup"), reg_params)
+        kept = REG.regularize_in_aois(kept if dedup else materialize(kept, "inventory-pairs"), reg_params)
     kept = kept.withColumn("geom_type", F.when(F.size("geometry") > 1, "MultiPolygon").otherwise("Polygon"))
     if not flags:
         return kept

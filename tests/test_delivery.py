@@ -36,11 +36,11 @@ def test_stopped_delivery_resumes(spark, small, tmp_path, monkeypatch):
 
     monkeypatch.setattr(DL, "_write", fails_in_second_group)
     with pytest.raises(OSError, match="stopped"):
-        DL.write_delivery(spark, small, stopped, NOW, aois, regularize=False, group_size=2)
+        DL.write_delivery(spark, small, stopped, NOW, aois, regularize=False, group_rows=1)
     monkeypatch.undo()
 
     done = sorted(r.aoi_ordinal for r in DL.done_aois(spark, stopped).collect())
-    assert len(done) == 2
+    assert len(done) == 1
     before = _files(spark, stopped, done)
     assert before
     again = DL.write_delivery(spark, small, stopped, NOW, aois, regularize=False, skip_done=True)
@@ -52,7 +52,7 @@ def test_stopped_delivery_resumes(spark, small, tmp_path, monkeypatch):
 def test_later_delivery_replaces_moved_aois_and_emptied_layers(spark, small, tmp_path, monkeypatch):
     """The AOIs have moved in the list, and their solar panels are gone."""
     out, aois = str(tmp_path), INV.load_aois(spark, small)
-    DL.write_delivery(spark, small, out, NOW, aois, regularize=False, group_size=100)
+    DL.write_delivery(spark, small, out, NOW, aois, regularize=False)
     before = {(r.delivery, r.layer): r.n_rows for r in DL.delivered_counts(spark, out).collect()}
     assert any(layer == "solar_panels" for _, layer in before)
 
@@ -65,7 +65,7 @@ def test_later_delivery_replaces_moved_aois_and_emptied_layers(spark, small, tmp
 
     monkeypatch.setattr(INV, "aoi_layers", without_panels)
     moved = aois.withColumn("aoi_ordinal", F.col("aoi_ordinal") + 1)
-    DL.write_delivery(spark, small, out, NOW, moved, regularize=False, group_size=100)
+    DL.write_delivery(spark, small, out, NOW, moved, regularize=False)
     after = {(r.delivery, r.layer): r.n_rows for r in DL.delivered_counts(spark, out).collect()}
     assert after == {k: n for k, n in before.items() if k[1] != "solar_panels"}
 

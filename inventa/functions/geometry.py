@@ -335,6 +335,15 @@ def box_geometry(xmin, ymin, xmax, ymax) -> Column:
     return F.array(F.array(ring))
 
 
+def is_wkt_polygon(wkt) -> Column:
+    """The text is a POLYGON or MULTIPOLYGON with corners, well formed to the end."""
+    number = r"[-+]?[0-9]++(?:\.[0-9]*+)?(?:[eE][-+]?[0-9]++)?"
+    corner = rf"\s*+{number}(?:\s++{number})++\s*+"
+    ring = rf"\s*+\({corner}(?:,{corner})++\)\s*+"
+    part = rf"\s*+\({ring}(?:,{ring})*+\)\s*+"
+    return F.coalesce(_col(wkt).rlike(rf"^\s*(?i:POLYGON{part}|MULTIPOLYGON\s*\({part}(?:,{part})*+\))\s*$"), F.lit(False))
+
+
 def parse_wkt_polygon(wkt) -> Column:
     """Parse POLYGON / MULTIPOLYGON WKT text into the nested shape layout."""
     w = F.trim(_col(wkt))

@@ -26,7 +26,7 @@ from inventa.sources.tables import read_table
 
 STRUCTURE_COLS = (
     "structure_id", "parcel_id", "is_primary", "roof_shape_majority", "roof_material_majority",
-    "roof_condition_general", "roof_tree_overlap_pct", "imagery_collection_name", "region",
+    "roof_condition_general", "roof_tree_overlap_pct", "imagery_collection_name", "capture_date", "region",
     "geom_type", "geometry", "xmin", "ymin", "xmax", "ymax",
 )
 PARCEL_COLS = ("parcel_id", "region", "geom_type", "geometry", "xmin", "ymin", "xmax", "ymax")
@@ -37,12 +37,13 @@ FLAG_LAYERS = {"solar": "solar_panels", "heater": "pool_heaters"}
 
 @dataclass(frozen=True)
 class DeliveryProfile:
-    """Constants written into every delivered row and manifest."""
+    """Constants written into every delivered row and manifest. What the supplier
+    of the imagery has to say (its layer and camera) is null unless given."""
 
     metadata_version: str = "3.90.1"
-    base_layer: str = "bluesky-ultra-oceania"
+    base_layer: str | None = None
     ortho: str = "ortho"
-    camera: str = "UltraCam_Osprey_4.1_f120"
+    camera: str | None = None
     schema_version: str = "1.0"
 
 

@@ -34,6 +34,7 @@ def catalogue_aois(files: DataFrame) -> DataFrame:
         F.col("event_id").alias("catalog_event_id"),
         F.col("event_name").alias("catalog_event_name"),
         F.col("avg_gsd").alias("catalog_avg_gsd"),
+        F.col("first_capture_date").alias("catalog_first_capture"),
         F.lit(0).alias("_src"),
         C.layer_rank("layer", C.EVENT_LAYERS).alias("_k1"),
         F.lit(None).cast("string").alias("_k2"),
@@ -53,6 +54,7 @@ def kml_aois(kml_files: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("catalog_event_id"),
         F.lit(None).cast("string").alias("catalog_event_name"),
         F.lit(None).cast("double").alias("catalog_avg_gsd"),
+        F.lit(None).cast("timestamp").alias("catalog_first_capture"),
         F.lit(1).alias("_src"),
         F.lit(0).alias("_k1"),
         F.col("file_name").alias("_k2"),

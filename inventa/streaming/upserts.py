@@ -79,4 +79,4 @@ def read_parcel_state(spark: SparkSession, table: str, parcels: DataFrame) -> Da
 def read_upserted_parcels(spark: SparkSession, table: str, parcels: DataFrame) -> DataFrame:
     """The parcel table with all deliveries that have arrived so far."""
     latest = TB.read_latest(spark, table, key="parcel_id", order=PARCEL_ORDER)
-    return B.upsert_parcels(parcels, latest.withColumn("image_date", B.parsed_date()))
+    return B.upsert_parcels(parcels, latest.withColumnRenamed("image_date", "image_date_text"))

@@ -96,9 +96,9 @@ def test_stream_updates_the_parcel_table(spark, batches, parcels, tmp_path):
     UP.stream_parcel_batches(spark, f"{src}/*", table, str(tmp_path / "ckpt"))
     known = parcels.withColumn("image_date", F.lit("2020-01-01")).withColumn("ground_slope", F.lit(3.5))
     got = UP.read_upserted_parcels(spark, table, known).select("parcel_id", "region", "image_date", "ground_slope").collect()
-    # p1 is in two state files; p4 is new, without a readable date, and lies in the box of NSW.
+    # p1 is in two state files; p4 is new and lies in the box of NSW. Dates stay as delivered.
     assert sorted(map(tuple, got)) == [
-        ("p1", "NSW", "2024-03-01", 3.5), ("p1", "QLD", "2024-03-01", 3.5), ("p4", "NSW", None, None)]
+        ("p1", "NSW", "2024-03-01", 3.5), ("p1", "QLD", "2024-03-01", 3.5), ("p4", "NSW", "04/02/2024", None)]
 
 
 def test_rows_that_do_not_parse_are_quarantined(spark, batches, tmp_path):

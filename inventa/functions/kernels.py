@@ -487,17 +487,19 @@ def ring_self_crosses(xs, ys, tol=0.0):
     m = len(clean)
     if m < 4:
         return False
-    edges = [(clean[i][0], clean[i][1], clean[(i + 1) % m][0], clean[(i + 1) % m][1]) for i in range(m)]
-    for i in range(m):
-        ax, ay, bx, by = edges[i]
-        for j in range(i + 2, m):
-            if i == 0 and j == m - 1:
+    # Sweep over the edges along the axis on which they overlap less; only those met at a time are compared.
+    boxes = [(min(a[0], b[0]), min(a[1], b[1]), max(a[0], b[0]), max(a[1], b[1])) for a, b in zip(clean, clean[1:] + clean[:1])]
+    x0, y0, x1, y1 = (f(box[k] for box in boxes) for k, f in enumerate((min, min, max, max)))
+    along = 0 if sum(box[2] - box[0] for box in boxes) * (y1 - y0) <= sum(box[3] - box[1] for box in boxes) * (x1 - x0) else 1
+    met = []
+    for i in sorted(range(m), key=lambda i: boxes[i][along]):
+        box = boxes[i]
+        met = [j for j in met if boxes[j][along + 2] + tol >= box[along]]
+        for j in met:
+            other = boxes[j]
+            if abs(i - j) in (1, m - 1) or other[1 - along] - tol > box[3 - along] or box[1 - along] - tol > other[3 - along]:
                 continue
-            cx, cy, dx, dy = edges[j]
-            if min(ax, bx) - tol > max(cx, dx) or min(cx, dx) - tol > max(ax, bx):
-                continue
-            if min(ay, by) - tol > max(cy, dy) or min(cy, dy) - tol > max(ay, by):
-                continue
-            if _seg_seg(ax, ay, bx, by, cx, cy, dx, dy) <= tol:
+            if _seg_seg(*clean[i], *clean[(i + 1) % m], *clean[j], *clean[(j + 1) % m]) <= tol:
                 return True
+        met.append(i)
     return False

@@ -1,7 +1,7 @@
 """Matching parcels to imagery collections by place and capture date.
 
 Candidates are the collections whose footprint holds the parcel centroid
-(boundary included), found with a grid join against the collection boxes.
+(boundary included), found by the covering of the footprints.
 Among them the best is the nearest capture window: least gap in days from
 the parcel's image date to ``[first, last]``, then least distance to the
 window midpoint, then collection name. A gap of at most 30 days is a
@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from inventa.functions import udfs as U
 from inventa.operators import spatial as S
-from inventa.session import spread
+from inventa.session import materialize
 
-COLLECTION_CELL_DEG = 0.05
 WINDOWS = ((30, "30day"), (60, "60day"))
 
 
@@ -44,20 +43,20 @@ def match_imagery(parcels: DataFrame, collections: DataFrame, windows=WINDOWS) -
         F.col("longitude").alias("xmax"), F.col("latitude").alias("ymax"),
     )
     coll = collections.where(F.col("first_capture_date").isNotNull() & F.col("last_capture_date").isNotNull()).select(
-        "collection", "geometry", "xmin", "ymin", "xmax", "ymax",
+        F.monotonically_increasing_id().alias("aoi_ordinal"), "collection", "geometry", "xmin", "ymin", "xmax", "ymax",
         F.to_date("first_capture_date").alias("first"), F.to_date("last_capture_date").alias("last"),
     )
-    small = S._estimate_cells(coll, COLLECTION_CELL_DEG) <= S.BROADCAST_CELL_LIMIT
-    # Points are narrow rows: spreading them evens out the point-in-polygon work.
-    pairs = S.box_pairs(spread(pts, "parcel_id", "region"), coll, COLLECTION_CELL_DEG, broadcast_right=small, max_cells=None if small else S.MAX_CELLS_PER_SHAPE)
-    pairs = pairs.where(U.st_covers_point(F.col("r_geometry"), F.col("l_x"), F.col("l_y")))
-    d, first, last = F.col("l_d"), F.col("r_first"), F.col("r_last")
+    coll = materialize(coll, "collections")
+    places = S.aoi_windows(coll)
+    dates = coll.select("aoi_ordinal", "collection", "first", "last")
+    near = S.near_areas(pts, places).join(F.broadcast(dates) if places.small else dates, "aoi_ordinal")
+    d, first, last = F.col("d"), F.col("first"), F.col("last")
     gap = F.when(d < first, F.datediff(first, d)).when(d > last, F.datediff(d, last)).otherwise(F.lit(0))
+    # Dates decide first; only points near a boundary then need the exact test.
+    near = near.withColumn("gap", gap).where(F.col("gap") <= max_gap)
+    pairs = near.where(F.col("outline").isNull() | U.st_covers_point(F.col("outline"), F.col("x"), F.col("y")))
     mid = F.date_add(first, F.floor(F.datediff(last, first) / 2).cast("int"))
-    cand = pairs.select(
-        F.col("l_parcel_id").alias("parcel_id"), F.col("l_region").alias("region"), d.alias("d"),
-        F.col("r_collection").alias("collection"), gap.alias("gap"), mid.alias("midpoint"),
-    ).where(F.col("gap") <= max_gap)
+    cand = pairs.select("parcel_id", "region", "d", "collection", "gap", mid.alias("midpoint"))
     cand = cand.withColumn("diff", F.datediff("d", "midpoint"))
     best = cand.groupBy("parcel_id", "region").agg(
         F.min_by(

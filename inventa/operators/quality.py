@@ -14,6 +14,15 @@ from inventa.functions import udfs as U
 WEB_MERCATOR_LIMIT = 20037508.3428
 
 
+def _convex(ring) -> F.Column:
+    """A closed ring of four corners turns the same way at each; then it can't cross itself."""
+    turns = []
+    for i in range(4):
+        a, b, c = ring[i], ring[(i + 1) % 4], ring[(i + 2) % 4]
+        turns.append((b.x - a.x) * (c.y - b.y) - (b.y - a.y) * (c.x - b.x))
+    return F.coalesce((F.least(*turns) > 0) | (F.greatest(*turns) < 0), F.lit(False))
+
+
 def geometry_rule_flags(layer: DataFrame, metres: bool, allow_points: bool = False) -> DataFrame:
     """Per row: wrong type, open ring, self-crossing shell ring, coordinates
     outside the layer's reference system."""
@@ -31,7 +40,7 @@ def geometry_rule_flags(layer: DataFrame, metres: bool, allow_points: bool = Fal
         bad_v = F.exists(verts, lambda v: (F.abs(v.x) > WEB_MERCATOR_LIMIT) | (F.abs(v.y) > WEB_MERCATOR_LIMIT))
     else:
         bad_v = F.exists(verts, lambda v: (v.x < -180) | (v.x > 180) | (v.y < -90) | (v.y > 90))
-    may_cross = F.exists(rings, lambda r: F.size(r) > 4)
+    may_cross = F.exists(rings, lambda r: (F.size(r) > 5) | ((F.size(r) == 5) & ~_convex(r)))
     return layer.select(
         wrong.alias("wrong_type"),
         (g.isNotNull() & ~is_point & F.coalesce(open_ring, F.lit(False))).alias("open_ring"),
@@ -42,10 +51,10 @@ def geometry_rule_flags(layer: DataFrame, metres: bool, allow_points: bool = Fal
 
 
 def check_geometry(layer: DataFrame, name: str, metres: bool, allow_points: bool = False) -> DataFrame:
-    """One row of rule-violation counts for a layer. The pairwise edge test
-    runs only on rows with a ring long enough to cross itself."""
+    """One row of rule-violation counts for a layer. Only outlines that may cross
+    themselves are sent to the edge test; triangles and convex quadrilaterals can't."""
     f = geometry_rule_flags(layer, metres, allow_points)
-    crossing = F.when(F.col("_may_cross"), U.st_self_crossing(F.col("geometry"))).otherwise(F.lit(False))
+    crossing = U.st_self_crossing(F.when(F.col("_may_cross"), F.col("geometry")))
     return f.agg(
         F.lit(name).alias("layer_table"),
         F.count(F.lit(1)).alias("n_rows"),

@@ -1,5 +1,8 @@
 """Exact planar predicates on hand-built shapes rectangles alone cannot cover."""
 
+import math
+import random
+
 from inventa.functions import kernels as K
 
 
@@ -78,3 +81,24 @@ def test_self_crossing_ring():
 def test_arrow_round_trip():
     shapes = [None, sq(0, 0, 1, 1), sq(0, 0, 10, 10, holes=[([2, 8, 8, 2, 2], [2, 2, 8, 8, 2])]) + sq(20, 20, 21, 21)]
     assert K.decode_geoms(K.encode_geoms(shapes)) == shapes
+
+
+def test_self_crossing_equals_comparing_all_edges():
+    rnd = random.Random(6)
+    for _ in range(400):
+        n = rnd.randint(3, 9)
+        ring = [(rnd.randint(0, 8), rnd.randint(0, 8)) for _ in range(n)]
+        if any(a == b for a, b in zip(ring, ring[1:] + ring[:1])):
+            continue
+        edges = list(zip(ring, ring[1:] + ring[:1]))
+        apart = [(i, j) for i in range(n) for j in range(i + 2, n) if (i, j) != (0, n - 1)]
+        want = any(K._seg_seg(*edges[i][0], *edges[i][1], *edges[j][0], *edges[j][1]) == 0 for i, j in apart)
+        assert K.ring_self_crosses(*zip(*ring, ring[0])) == want, ring
+
+
+def test_long_ring_in_seconds():
+    turn = [2 * math.pi * i / 100_000 for i in range(100_000)]
+    xs, ys = [math.cos(t) for t in turn], [math.sin(t) for t in turn]
+    assert not K.ring_self_crosses([*xs, xs[0]], [*ys, ys[0]])
+    xs[5], xs[60_000] = xs[60_000], xs[5]
+    assert K.ring_self_crosses([*xs, xs[0]], [*ys, ys[0]])

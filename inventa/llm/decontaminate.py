@@ -93,6 +93,7 @@ def find_items(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
         "row", "item", "n", "offset", F.greatest(F.col("i") - F.col("offset"), F.lit(0)).alias("at")), "placed-shingles")
     whole = placed.groupBy("row", "item", "n").agg(F.countDistinct("offset").alias("found")).where(F.col("found") >= similarity * F.col("n") - 1e-9)
     starts = placed.select("row", "item", "at").distinct().join(whole.select("row", "item"), ["row", "item"])
+    starts = materialize(starts, "item-windows")  # its size is known then, so that few windows don't shuffle all texts
 
     windows = rows.join(starts, "row").select("*", _once(_words("text")).alias("words")).join(sent(known), "item").select(
         "row", "id", "item", "item_id", "at", "item_fp", "item_words", _once(F.expr("slice(words, at + 1, size(item_words))")).alias("window"))

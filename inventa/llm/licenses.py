@@ -2,9 +2,9 @@
 
 The index lists where the rarest words of known notices stand in them; how rare a
 word is gets counted over all documents. Each occurrence of such a word in a
-document says where the notice would have to begin. There the notice's key phrase
-must stand word for word, and the other words, weighted by rarity, must agree with
-their places. Phrases that name a licence in passing are counted wherever they stand.
+document says where the notice would have to begin, and only places on which all
+rare words of a notice agree are looked at. There the notice's key phrase must stand
+word for word, and the other words, weighted by rarity, must agree with their places. Phrases that name a licence in passing are counted wherever they stand.
 
 Nulls count as empty text. Repeated rows and ids give one result row each. Other
 columns of the input are ignored.
@@ -39,6 +39,8 @@ NOTICES = {
                 "mozilla public license v 2 0"),
 }
 
+#: Words of each key phrase that the index lists.
+RARE_WORDS = 3
 #: Share of a notice's weight that must agree on its place.
 AGREEMENT = 0.5
 
@@ -63,26 +65,33 @@ class NoticeIndex:
         self.notices = {label: split_words(wording) for label, (wording, _) in notices.items()}
         self.weight = {label: sum(rarity[w] for w in words) for label, words in self.notices.items()}
         self.keys: dict[str, tuple[int, list[bytes]]] = {}
-        #: Where each key phrase's rarest word stands in its notice: without it the notice can't be there.
+        #: Where the rarest words of each key phrase stand in its notice: without them the notice can't be there.
         self.postings: dict[bytes, list[tuple[str, int]]] = defaultdict(list)
+        #: How many places of each notice are listed, and how many different words stand there.
+        self.posted: dict[str, int] = {}
+        self.words: dict[str, int] = {}
         for label, (_, phrase) in notices.items():
             key, words = split_words(phrase), self.notices[label]
             start = next(i for i in range(len(words)) if words[i:i + len(key)] == key)
             self.keys[label] = start, key
-            rarest = max(range(len(key)), key=lambda i: rarity[key[i]])
-            self.postings[key[rarest]].append((label, start + rarest))
+            rarest = sorted(range(len(key)), key=lambda i: -rarity[key[i]])[:RARE_WORDS]
+            self.posted[label] = len(rarest)
+            self.words[label] = len({key[i] for i in rarest})
+            for i in rarest:
+                self.postings[key[i]].append((label, start + i))
 
     def find(self, words: list[bytes]) -> dict[str, float]:
         """Labels of the notices in a text, with the share of their weight that agrees."""
         found: dict[str, float] = {}
         rare = self.postings.keys() & set(words)
-        if not rare:
+        agree = Counter(label for word in rare for label in {label for label, _ in self.postings[word]})
+        wanted = {word: here for word in rare if (here := [p for p in self.postings[word] if agree[p[0]] == self.words[p[0]]])}
+        if not wanted:
             return found
-        for i, word in enumerate(words):
-            for label, at in self.postings[word] if word in rare else ():
-                start, (offset, key) = i - at, self.keys[label]
-                if words[start + offset:start + offset + len(key)] != key or start + offset < 0:
-                    continue
+        starts = Counter((label, i - at) for i, word in enumerate(words) if word in wanted for label, at in wanted[word])
+        for (label, start), n in starts.items():
+            offset, key = self.keys[label]
+            if n == self.posted[label] and start + offset >= 0 and words[start + offset:start + offset + len(key)] == key:
                 agreed = sum(self.rarity[w] for j, w in enumerate(self.notices[label], start)
                              if 0 <= j < len(words) and words[j] == w)
                 if (share := agreed / self.weight[label]) >= AGREEMENT:

@@ -26,3 +26,15 @@ def with_row_key(df: DataFrame) -> tuple[DataFrame, str]:
         return df.withColumn(name, key), name
     except AnalysisException:
         return materialize(df, "rows").withColumn(name, key), name
+
+
+def with_file_split(df: DataFrame) -> tuple[DataFrame, str]:
+    """``df`` with one more column, and its name: the ``file`` of the row, and the ``block`` at
+    which the split begins that Spark read it from. Splits in this order hold the rows of all
+    files in theirs. Rows that come from no file are written to the shared folder first."""
+    name = unused_name(df, "file_split")
+    split: Column = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"))
+    try:
+        return df.withColumn(name, split), name
+    except AnalysisException:
+        return materialize(df, "rows").withColumn(name, split), name

@@ -1,29 +1,42 @@
 """Token sequences of fixed length in a reproducible random order.
 
-Texts are encoded and packed one after another, each followed by the end token,
-into sequences of equal length. A keyed permutation gives every sequence its slot
-in the order of training: a Feistel network shuffles the numbers below a power of
-four, and numbers that fall outside the count of sequences go through it again.
-Slots are cut into shards of equal length, so a reader finds slot ``n`` by
-arithmetic and can go on from any slot.
-
-Nulls and empty texts give an end token only. The last sequence of each input
-partition is filled up with end tokens. An empty table gives no sequences.
+Texts are encoded and strung together, each followed by the end token, in the order
+in which they stand in their files. This stream is cut into sequences of equal length,
+so they are the same however Spark splits the files. A keyed permutation gives every
+sequence its slot in the order of training: a Feistel network shuffles the numbers
+below a power of four, and numbers that fall outside the count of sequences go through
+it again.
+
+Slots are cut into shards of equal length. Each shard is one binary file of records of
+equal size, so a reader finds slot ``n`` by arithmetic and can go on from any slot.
+
+Nulls and empty texts give an end token only. The last sequence of the stream is filled
+up with end tokens. An empty table gives no sequences. Rows that come from no file are
+written to the shared folder first, and stand in that order.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections import Counter
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from inventa.llm.bpe import load_bpe
-from inventa.session import materialize, ship_package
+from inventa.llm.bpe import load_bpe, slices
+from inventa.llm.rows import with_file_split
+from inventa.session import is_local_path, local_fs_path, materialize, ship_package
 
 ROUNDS = 6
+#: Bytes of a token in a record: a little-endian unsigned integer.
+TOKEN_BYTES = 2
+#: Sequences handed to Spark at a time.
+BATCH = 1024
 
 
 def permute(index: np.ndarray, count: int, key: int) -> np.ndarray:
@@ -44,79 +57,148 @@ def permute(index: np.ndarray, count: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def pack_sequences(docs: DataFrame, tokenizer: str, length: int, end_token: str, id_col: str, text_col: str) -> DataFrame:
-    """``part`` and ``at`` (place in the part), ``tokens`` (``length`` little-endian
-    unsigned 16-bit integers) and ``ids`` of the documents in the sequence."""
-    narrow = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+def encode_stream(docs: DataFrame, tokenizer: str, end_token: str, id_col: str, text_col: str) -> DataFrame:
+    """``id``, ``tokens`` and their number ``n`` of every text, end token included, and where
+    they stand: the file, its split and the task that read it, and ``at``, the tokens before
+    them there."""
+    rows, split = with_file_split(docs)
+    narrow = rows.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                         F.col(f"{split}.file").alias("file"), F.col(f"{split}.block").alias("block"))
+
+    def encode(batches):
+        bpe, part, before = load_bpe(tokenizer), TaskContext.get().partitionId(), Counter()
+        if len(bpe.tokens) > 1 << 8 * TOKEN_BYTES:
+            raise ValueError(f"token ids don't fit {TOKEN_BYTES} bytes")
+        end = np.array([bpe.special[end_token]], "<u2").tobytes()
+        for b in slices(batches):
+            tokens = [np.frombuffer(bpe.encode(t), "<u4").astype("<u2").tobytes() + end for t in b.column(1).to_pylist()]
+            counts, at = [len(t) // TOKEN_BYTES for t in tokens], []
+            for where, n in zip(zip(b.column(2).to_pylist(), b.column(3).to_pylist()), counts):
+                at.append(before[where])
+                before[where] += n
+            yield pa.RecordBatch.from_arrays(
+                [b.column(0), b.column(2), b.column(3), pa.array([part] * len(at), pa.int32()), pa.array(at, pa.int64()),
+                 pa.array(counts, pa.int64()), pa.array(tokens, pa.binary())], ["id", "file", "block", "part", "at", "n", "tokens"])
+
+    return narrow.mapInArrow(encode, f"id {narrow.schema['id'].dataType.simpleString()}, file string, block long, part int, at long, n long, tokens binary")
+
+
+def training_order(docs: DataFrame, tokenizer: str, key: int = 1, length: int = 2048, shard_sequences: int = 16_384,
+                   end_token: str = "<|endoftext|>", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """All sequences as ``shard``, ``slot``, ``tokens`` (``length`` little-endian unsigned
+    16-bit integers) and ``ids`` of the documents in them. One partition holds each shard,
+    in the order of its slots."""
+    ship_package(docs.sparkSession)
+    stream = materialize(encode_stream(docs, tokenizer, end_token, id_col, text_col), "token-stream")
+    split = ["file", "block", "part"]
+    counts = stream.groupBy(*split).agg(F.sum("n").alias("n"))
+    before = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)  # one row for each split of the input
+    starts = materialize(counts.select(*split, F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"), F.col("n").alias("size")), "split-starts")
+    total = -(-(starts.agg(F.sum("size")).first()[0] or 0) // length)
+
+    @F.pandas_udf("long")
+    def slot(sequence: pd.Series) -> pd.Series:
+        return pd.Series(permute(sequence.to_numpy(), total, key))
+
+    first, last = f"greatest(begin, s * {length})", f"least(begin + n, (s + 1) * {length})"
+    cut = (f"inline(transform(sequence(begin div {length}, (begin + n - 1) div {length}), s -> struct(s AS sequence, {first} AS begin, "
+           f"substring(tokens, int(({first} - begin) * {TOKEN_BYTES}) + 1, int(({last} - {first}) * {TOKEN_BYTES})) AS tokens)))")
+    pieces = stream.join(starts.drop("size"), split).select("id", "n", "tokens", (F.col("start") + F.col("at")).alias("begin")).select("id", F.expr(cut))
+    placed = pieces.withColumn("slot", slot("sequence")).withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("int"))
+    dealt = placed.repartitionById(max(1, -(-total // shard_sequences)), F.col("shard")).sortWithinPartitions("slot", "begin")
+    return _joined(dealt.select("shard", "slot", "tokens", "id"), tokenizer, end_token, length)
+
 
-    def pack(batches):
-        bpe, part, at = load_bpe(tokenizer), TaskContext.get().partitionId(), 0
-        if len(bpe.tokens) > 1 << 16:
-            raise ValueError("token ids don't fit 16 bits")
-        end = np.array([bpe.special[end_token]], "<u2")
-        held, size, ids = [], 0, []
-        id_type = None
+def _joined(pieces: DataFrame, tokenizer: str, end_token: str, length: int) -> DataFrame:
+    """Sequences from their pieces, which follow one another."""
+    kind = pieces.schema["id"].dataType.simpleString()
 
-        def rows(tokens, owners):
-            nonlocal at
-            n = len(owners)
-            at += n
-            return pa.RecordBatch.from_arrays(
-                [pa.array([part] * n, pa.int32()), pa.array(range(at - n, at), pa.int64()), pa.array(tokens, pa.binary()),
-                 pa.array(owners, pa.list_(id_type))], ["part", "at", "tokens", "ids"])
+    def join(batches):
+        end = np.array([load_bpe(tokenizer).special[end_token]], "<u2").tobytes()
+        done: list[tuple] = []
+        held, tokens, ids, id_type = None, [], [], None
+
+        def record(tokens):
+            whole = b"".join(tokens)
+            return whole + end * (length - len(whole) // TOKEN_BYTES)  # only the end of the stream is short
+
+        def batch():
+            shards, slots, records, owners = zip(*done)
+            done.clear()
+            return pa.RecordBatch.from_arrays([pa.array(shards, pa.int32()), pa.array(slots, pa.int64()), pa.array(records, pa.binary()),
+                                               pa.array(owners, pa.list_(id_type))], ["shard", "slot", "tokens", "ids"])
 
         for b in batches:
-            id_type, full, owners = b.column(0).type, [], []
-            for i, t in zip(b.column(0), b.column(1)):
-                new = np.append(np.frombuffer(bpe.encode(t.as_py()), "<u4").astype("<u2"), end)
-                i = i.as_py()
-                while len(new):
-                    piece, new = new[:length - size], new[length - size:]
-                    held.append(piece)
-                    ids.append(i)
-                    size += len(piece)
-                    if size == length:
-                        full.append(np.concatenate(held).tobytes())
-                        owners.append(ids)
-                        held, size, ids = [], 0, []
-                    if len(full) >= 1024:
-                        yield rows(full, owners)
-                        full, owners = [], []
-            if full:
-                yield rows(full, owners)
+            id_type = b.column(3).type
+            for shard, slot, piece, i in zip(*(c.to_pylist() for c in b.columns)):
+                if held != (shard, slot):
+                    if held:
+                        done.append((*held, record(tokens), ids))
+                    held, tokens, ids = (shard, slot), [], []
+                    if len(done) >= BATCH:
+                        yield batch()
+                tokens.append(piece)
+                ids.append(i)
         if held:
-            yield rows([np.concatenate([*held, np.repeat(end, length - size)]).tobytes()], [ids])
+            done.append((*held, record(tokens), ids))
+            yield batch()
 
-    return narrow.mapInArrow(pack, f"part int, at long, tokens binary, ids array<{narrow.schema['id'].dataType.simpleString()}>")
+    return pieces.mapInArrow(join, f"shard int, slot long, tokens binary, ids array<{kind}>")
 
 
-def training_order(docs: DataFrame, tokenizer: str, key: int = 1, length: int = 2048, shard_sequences: int = 16_384,
-                   end_token: str = "<|endoftext|>", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All sequences as ``shard``, ``slot``, ``tokens`` and ``ids``. One partition
-    holds each shard, in the order of its slots."""
-    ship_package(docs.sparkSession)
-    packed = materialize(pack_sequences(docs, tokenizer, length, end_token, id_col, text_col), "sequences")
-    counts = packed.groupBy("part").count()  # one row for each task that packed
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select("part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
-    total = counts.agg(F.sum("count")).first()[0] or 0
+def _files(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder that all executors share, and the folder's path there."""
+    return (fs.LocalFileSystem(), local_fs_path(folder)) if is_local_path(folder) else fs.FileSystem.from_uri(folder)
 
-    @F.pandas_udf("long")
-    def slot(index: pd.Series) -> pd.Series:
-        return pd.Series(permute(index.to_numpy(), total, key))
 
-    placed = packed.join(F.broadcast(starts), "part").withColumn("slot", slot(F.col("start") + F.col("at")))
-    placed = placed.withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("int"))
-    return placed.repartitionById(max(1, -(-total // shard_sequences)), F.col("shard")).sortWithinPartitions("slot").select(
-        "shard", "slot", "tokens", "ids")
+def _shard_file(path: str, shard: int) -> str:
+    return f"{path}/shard-{shard:08d}.bin"
 
 
 def write_shards(ordered: DataFrame, folder: str) -> None:
-    """Each shard as one folder of Parquet, its rows in the order of their slots."""
-    ordered.write.partitionBy("shard").parquet(folder)
-
-
-def read_from(spark: SparkSession, folder: str, slot: int = 0, shard_sequences: int = 16_384) -> DataFrame:
-    """The sequences from ``slot`` on, in order; earlier shards aren't opened."""
-    rows = spark.read.parquet(folder)
-    return rows.where((F.col("shard") >= slot // shard_sequences) & (F.col("slot") >= slot)).orderBy("slot")
+    """Each shard of :func:`training_order` as one file of records of equal size, and beside them
+    an ``index`` of the documents in each slot. A file gets its name once it is whole, so tasks
+    that were lost or run twice leave no half-written shard."""
+    store, path = _files(folder)
+    store.create_dir(path, recursive=True)
+
+    def write(batches):
+        store, path = _files(folder)
+        out, part, shard = None, f"{path}/.part-{uuid.uuid4().hex}", None
+        for b in batches:
+            if not b.num_rows:
+                continue
+            if out is None:
+                out, shard = store.open_output_stream(part), b.column(0)[0].as_py()
+            out.write(b"".join(b.column(2).to_pylist()))
+            yield b.select(["shard", "slot", "ids"])
+        if out is not None:
+            out.close()
+            store.move(part, _shard_file(path, shard))
+
+    ids = ordered.schema["ids"].dataType.simpleString()
+    ordered.mapInArrow(write, f"shard int, slot long, ids {ids}").write.parquet(f"{folder}/index")
+
+
+def read_from(spark: SparkSession, folder: str, slot: int = 0, length: int = 2048, shard_sequences: int = 16_384) -> DataFrame:
+    """The sequences from ``slot`` on, in order, one partition for each shard. Earlier shards
+    aren't opened, and the first one is read from that slot's place on."""
+    ship_package(spark)
+    index, stride, first = spark.read.parquet(f"{folder}/index").where(F.col("slot") >= slot), length * TOKEN_BYTES, slot // shard_sequences
+    last = index.agg(F.max("shard")).first()[0]
+    shards = 1 if last is None else last - first + 1
+    dealt = index.repartitionById(shards, F.col("shard") - first).sortWithinPartitions("slot")
+
+    def read(batches):
+        store, path = _files(folder)
+        file = None
+        for b in batches:
+            if not b.num_rows:
+                continue
+            if file is None:
+                file = store.open_input_file(_shard_file(path, b.column(0)[0].as_py()))
+                file.seek(b.column(1)[0].as_py() % shard_sequences * stride)
+            records = [file.read(stride) for _ in range(b.num_rows)]
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(records, pa.binary()), b.column(2)], ["shard", "slot", "tokens", "ids"])
+
+    return dealt.select("shard", "slot", "ids").mapInArrow(read, f"shard int, slot long, tokens binary, ids {index.schema['ids'].dataType.simpleString()}")

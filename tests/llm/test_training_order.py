@@ -18,20 +18,44 @@ def test_permutation(count):
     assert count < 64 or slots.tolist() != permute(np.arange(count), count, key=4).tolist()
 
 
+TEXTS = [f"text number {i} " * (i % 50) for i in range(200)] + ["", None, "a long one " * 9000, "", None]
+
+
+def write_and_read(spark, docs, folder, slot=0):
+    write_shards(training_order(docs, PATH, length=64, shard_sequences=100), folder)
+    return read_from(spark, folder, slot, 64, 100).collect()
+
+
 def test_round_trip_and_resume(spark, tmp_path):
-    texts = [f"text number {i} " * (i % 50) for i in range(200)] + ["", None, "a long one " * 9000]
-    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, slot string").repartition(3, "doc_id")
-    ordered = training_order(docs, PATH, length=64, shard_sequences=100)
-    write_shards(ordered, str(tmp_path / "shards"))
-    rows = read_from(spark, str(tmp_path / "shards"), shard_sequences=100).collect()
+    docs = spark.createDataFrame([(i, t, "s", "f") for i, t in enumerate(TEXTS)], "doc_id long, text string, slot string, file string").repartition(3, "doc_id")
+    rows = write_and_read(spark, docs, str(tmp_path / "shards"))
     assert [r.slot for r in rows] == list(range(len(rows))) and {len(r.tokens) for r in rows} == {128}
     assert all(r.shard == r.slot // 100 for r in rows)
-    later = read_from(spark, str(tmp_path / "shards"), 250, 100).collect()
-    assert [tuple(r) for r in later] == [tuple(r) for r in rows[250:]]
-
-    bpe = ByteBPE(PATH)
-    tokens = sum(len(bpe.encode(t or "")) // 4 + 1 for t in texts)
-    assert 0 <= len(rows) * 64 - tokens < 3 * 64  # only the last sequence of a partition is filled up
-    whole = [r for r in rows if r.ids == [5]] or [r for r in rows if 5 in r.ids]
-    assert whole and {i for r in rows for i in r.ids} == set(range(len(texts)))
-    assert training_order(docs.limit(0), PATH).count() == 0
+    sizes = [p.stat().st_size for p in sorted((tmp_path / "shards").glob("*.bin"))]
+    assert sum(sizes) == 128 * len(rows) and set(sizes[:-1]) == {12800}
+    for slot in (99, 250, len(rows) - 1, len(rows)):
+        assert [tuple(r) for r in read_from(spark, str(tmp_path / "shards"), slot, 64, 100).collect()] == [tuple(r) for r in rows[slot:]]
+    assert write_and_read(spark, docs.limit(0), str(tmp_path / "none")) == []
+
+
+def test_order_is_that_of_the_files_however_they_are_split(spark, tmp_path):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string").coalesce(1)
+    docs.write.option("parquet.block.size", 2048).option("parquet.page.size.row.check.min", 5).option(
+        "parquet.block.size.row.check.min", 5).parquet(str(tmp_path / "docs"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    found = []
+    for split in ("128m", "1500b"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+        try:
+            found.append(write_and_read(spark, spark.read.parquet(str(tmp_path / "docs")), str(tmp_path / split)))
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert found[0] == found[1]
+
+    bpe = ByteBPE(PATH)  # the stream, put together in one piece
+    end = bpe.special["<|endoftext|>"]
+    stream = np.concatenate([np.append(np.frombuffer(bpe.encode(t or ""), "<u4"), end) for t in TEXTS])
+    count = -(-len(stream) // 64)
+    stream = np.append(stream, np.full(count * 64 - len(stream), end)).astype("<u2").reshape(count, 64)
+    assert [r.tokens for r in found[0]] == [stream[i].tobytes() for i in np.argsort(permute(np.arange(count), count, key=1))]
+    assert {i for r in found[0] for i in r.ids} == set(range(len(TEXTS)))

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from inventa.llm.bpe import load_bpe, slices
 from inventa.llm.rows import with_file_split
-from inventa.session import is_local_path, local_fs_path, materialize, ship_package
+from inventa.session import is_local_path, local_fs_path, materialize, ship_package, work_dir
 
 ROUNDS = 6
 #: Bytes of a token in a record: a little-endian unsigned integer.
@@ -89,7 +89,10 @@ def training_order(docs: DataFrame, tokenizer: str, key: int = 1, length: int =
     16-bit integers) and ``ids`` of the documents in them. One partition holds each shard,
     in the order of its slots."""
     ship_package(docs.sparkSession)
-    stream = materialize(encode_stream(docs, tokenizer, end_token, id_col, text_col), "token-stream")
+    folder = work_dir(docs.sparkSession, "token-stream")  # as large as the shards, so it is compressed well
+    encode_stream(docs, tokenizer, end_token, id_col, text_col).write.option("compression", "zstd").option(
+        "parquet.compression.codec.zstd.level", 9).parquet(folder)
+    stream = docs.sparkSession.read.parquet(folder)
     split = ["file", "block", "part"]
     counts = stream.groupBy(*split).agg(F.sum("n").alias("n"))
     before = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)  # one row for each split of the input

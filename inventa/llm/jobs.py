@@ -21,7 +21,7 @@ from inventa.llm.personal import CERTAIN, find_personal_data, fit_detector, made
 from inventa.llm.rules import fit_rules, score, with_statistics
 from inventa.llm.sharding import shard_documents
 from inventa.llm.simhash import near_duplicates
-from inventa.llm.training_order import read_from, training_order, write_shards
+from inventa.llm.training_order import read_from, write_training_order
 from inventa.llm.unigram import count_tokens
 from inventa.session import work_dir
 from inventa.sources.tables import read_table
@@ -97,7 +97,7 @@ def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def order_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token sequences of fixed length in the order of training, read from the shards that were written."""
     shards = work_dir(spark, "shards")
-    write_shards(training_order(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json")), shards)
+    write_training_order(read_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), shards)
     return read_from(spark, shards).withColumnRenamed("ids", "doc_ids")
 
 

@@ -9,6 +9,8 @@ it again.
 
 Slots are cut into shards of equal length. Each shard is one binary file of records of
 equal size, so a reader finds slot ``n`` by arithmetic and can go on from any slot.
+:func:`write_training_order` writes them in a few parts, so that only a share of all
+tokens is being shuffled at any time.
 
 Nulls and empty texts give an end token only. The last sequence of the stream is filled
 up with end tokens. An empty table gives no sequences. Rows that come from no file are
@@ -30,13 +32,15 @@ from pyspark.sql import functions as F
 
 from inventa.llm.bpe import load_bpe, slices
 from inventa.llm.rows import with_file_split
-from inventa.session import is_local_path, local_fs_path, materialize, ship_package
+from inventa.session import dropping_shuffles, is_local_path, local_fs_path, materialize, ship_package
 
 ROUNDS = 6
 #: Bytes of a token in a record: a little-endian unsigned integer.
 TOKEN_BYTES = 2
 #: Sequences handed to Spark at a time.
 BATCH = 1024
+#: Parts in which shards are written; each shuffles its own tokens.
+PARTS = 4
 
 
 def permute(index: np.ndarray, count: int, key: int) -> np.ndarray:
@@ -83,11 +87,9 @@ def encode_stream(docs: DataFrame, tokenizer: str, end_token: str, id_col: str,
     return narrow.mapInArrow(encode, f"id {narrow.schema['id'].dataType.simpleString()}, file string, block long, part int, at long, n long, tokens binary")
 
 
-def training_order(docs: DataFrame, tokenizer: str, key: int = 1, length: int = 2048, shard_sequences: int = 16_384,
-                   end_token: str = "<|endoftext|>", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """All sequences as ``shard``, ``slot``, ``tokens`` (``length`` little-endian unsigned
-    16-bit integers) and ``ids`` of the documents in them. One partition holds each shard,
-    in the order of its slots."""
+def _placed_pieces(docs: DataFrame, tokenizer: str, key: int, length: int, shard_sequences: int, end_token: str,
+                   id_col: str, text_col: str) -> tuple[DataFrame, int]:
+    """The pieces of all sequences, each from one text, with their ``shard`` and ``slot``, and the number of shards."""
     ship_package(docs.sparkSession)
     stream = materialize(encode_stream(docs, tokenizer, end_token, id_col, text_col), "token-stream")
     split = ["file", "block", "part"]
@@ -105,13 +107,32 @@ def training_order(docs: DataFrame, tokenizer: str, key: int = 1, length: int =
            f"substring(tokens, int(({first} - begin) * {TOKEN_BYTES}) + 1, int(({last} - {first}) * {TOKEN_BYTES})) AS tokens)))")
     pieces = stream.join(starts.drop("size"), split).select("id", "n", "tokens", (F.col("start") + F.col("at")).alias("begin")).select("id", F.expr(cut))
     placed = pieces.withColumn("slot", slot("sequence")).withColumn("shard", F.floor(F.col("slot") / shard_sequences).cast("int"))
-    dealt = placed.repartitionById(max(1, -(-total // shard_sequences)), F.col("shard")).sortWithinPartitions("slot", "begin")
-    return _joined(dealt.select("shard", "slot", "tokens", "id"), tokenizer, end_token, length)
+    return placed, max(1, -(-total // shard_sequences))
+
+
+def _dealt(placed: DataFrame, shards: range) -> DataFrame:
+    """The pieces of some shards, one partition for each, in the order in which sequences hold them."""
+    chosen = placed.where(F.col("shard").between(shards.start, shards.stop - 1))
+    dealt = chosen.repartitionById(len(shards), F.col("shard") - shards.start).sortWithinPartitions("slot", "begin")
+    return dealt.select("shard", "slot", "tokens", "id")
+
+
+def training_order(docs: DataFrame, tokenizer: str, key: int = 1, length: int = 2048, shard_sequences: int = 16_384,
+                   end_token: str = "<|endoftext|>", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """All sequences as ``shard``, ``slot``, ``tokens`` (``length`` little-endian unsigned
+    16-bit integers) and ``ids`` of the documents in them. One partition holds each shard,
+    in the order of its slots."""
+    placed, shards = _placed_pieces(docs, tokenizer, key, length, shard_sequences, end_token, id_col, text_col)
+    pieces = _dealt(placed, range(shards))
+    return pieces.mapInArrow(_joiner(tokenizer, end_token, length), f"shard int, slot long, tokens binary, ids array<{_id_type(pieces)}>")
 
 
-def _joined(pieces: DataFrame, tokenizer: str, end_token: str, length: int) -> DataFrame:
-    """Sequences from their pieces, which follow one another."""
-    kind = pieces.schema["id"].dataType.simpleString()
+def _id_type(pieces: DataFrame) -> str:
+    return pieces.schema["id"].dataType.simpleString()
+
+
+def _joiner(tokenizer: str, end_token: str, length: int):
+    """Makes batches of sequences from those of their pieces, which follow one another."""
 
     def join(batches):
         end = np.array([load_bpe(tokenizer).special[end_token]], "<u2").tobytes()
@@ -143,7 +164,7 @@ def _joined(pieces: DataFrame, tokenizer: str, end_token: str, length: int) -> D
             done.append((*held, record(tokens), ids))
             yield batch()
 
-    return pieces.mapInArrow(join, f"shard int, slot long, tokens binary, ids array<{kind}>")
+    return join
 
 
 def _files(folder: str) -> tuple[fs.FileSystem, str]:
@@ -155,12 +176,9 @@ def _shard_file(path: str, shard: int) -> str:
     return f"{path}/shard-{shard:08d}.bin"
 
 
-def write_shards(ordered: DataFrame, folder: str) -> None:
-    """Each shard of :func:`training_order` as one file of records of equal size, and beside them
-    an ``index`` of the documents in each slot. A file gets its name once it is whole, so tasks
-    that were lost or run twice leave no half-written shard."""
-    store, path = _files(folder)
-    store.create_dir(path, recursive=True)
+def _writer(folder: str):
+    """Writes batches of sequences, all of one shard, to its file, and leaves their index. The file
+    gets its name once it is whole, so tasks that were lost or run twice leave no half-written shard."""
 
     def write(batches):
         store, path = _files(folder)
@@ -176,8 +194,36 @@ def write_shards(ordered: DataFrame, folder: str) -> None:
             out.close()
             store.move(part, _shard_file(path, shard))
 
+    return write
+
+
+def _create(folder: str) -> None:
+    store, path = _files(folder)
+    store.create_dir(path, recursive=True)
+
+
+def write_shards(ordered: DataFrame, folder: str) -> None:
+    """Each shard of :func:`training_order` as one file of records of equal size, and beside them
+    an ``index`` of the documents in each slot."""
+    _create(folder)
     ids = ordered.schema["ids"].dataType.simpleString()
-    ordered.mapInArrow(write, f"shard int, slot long, ids {ids}").write.parquet(f"{folder}/index")
+    ordered.mapInArrow(_writer(folder), f"shard int, slot long, ids {ids}").write.parquet(f"{folder}/index")
+
+
+def write_training_order(docs: DataFrame, tokenizer: str, folder: str, key: int = 1, length: int = 2048, shard_sequences: int = 16_384,
+                         end_token: str = "<|endoftext|>", id_col: str = "doc_id", text_col: str = "text", parts: int = PARTS) -> None:
+    """The files that :func:`write_shards` makes of :func:`training_order`, written in ``parts``.
+    Texts are encoded once; the shuffle files of each part are dropped before the next one.
+    Sequences are written by the tasks that put them together, and don't return to Spark."""
+    _create(folder)
+    join, write = _joiner(tokenizer, end_token, length), _writer(folder)
+    with dropping_shuffles(docs.sparkSession):
+        placed, shards = _placed_pieces(docs, tokenizer, key, length, shard_sequences, end_token, id_col, text_col)
+        step = -(-shards // parts)
+        for first in range(0, shards, step):
+            pieces = _dealt(placed, range(first, min(first + step, shards)))
+            index = pieces.mapInArrow(lambda batches: write(join(batches)), f"shard int, slot long, ids array<{_id_type(pieces)}>")
+            index.write.mode("append" if first else "errorifexists").parquet(f"{folder}/index")
 
 
 def read_from(spark: SparkSession, folder: str, slot: int = 0, length: int = 2048, shard_sequences: int = 16_384) -> DataFrame:

@@ -1,12 +1,13 @@
 """Sequences in training order hold every text once and can be read from any slot."""
 
 import os
+import time
 
 import numpy as np
 import pytest
 
 from inventa.llm.bpe import ByteBPE
-from inventa.llm.training_order import permute, read_from, training_order, write_shards
+from inventa.llm.training_order import permute, read_from, training_order, write_shards, write_training_order
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -59,3 +60,25 @@ def test_order_is_that_of_the_files_however_they_are_split(spark, tmp_path):
     stream = np.append(stream, np.full(count * 64 - len(stream), end)).astype("<u2").reshape(count, 64)
     assert [r.tokens for r in found[0]] == [stream[i].tobytes() for i in np.argsort(permute(np.arange(count), count, key=1))]
     assert {i for r in found[0] for i in r.ids} == set(range(len(TEXTS)))
+
+
+def shuffle_bytes(spark):
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+    return sum(files.apply(i).length() for i in range(files.size()) if files.apply(i).getName().startswith("shuffle_"))
+
+
+def test_parts_give_the_same_shards_and_drop_their_shuffles(spark, tmp_path):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(TEXTS)], "doc_id long, text string").coalesce(1)
+    docs.write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    whole = write_and_read(spark, docs, str(tmp_path / "whole"))
+    files = {p.name: p.read_bytes() for p in (tmp_path / "whole").glob("*.bin")}
+    for parts in (3, 100):
+        folder, before = tmp_path / f"parts-{parts}", shuffle_bytes(spark)
+        write_training_order(docs, PATH, str(folder), length=64, shard_sequences=100, parts=parts)
+        until = time.time() + 20  # executors delete the files in the background
+        while shuffle_bytes(spark) > before and time.time() < until:
+            time.sleep(0.2)
+        assert shuffle_bytes(spark) <= before
+        assert {p.name: p.read_bytes() for p in folder.glob("*.bin")} == files and len(files) > 3
+        assert read_from(spark, str(folder), 0, 64, 100).collect() == whole

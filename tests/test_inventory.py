@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from inventa.functions import geometry as G
 from inventa.functions import udfs as U
 from inventa.operators import parcels as P
+from inventa.operators import spatial as S
 from inventa.plans import inventory as INV
 from inventa.plans import jobs as J
 from inventa.sources.tables import read_table
@@ -86,3 +87,24 @@ def test_inventory_has_the_75_columns_and_one_row_per_building(spark, small):
 
 def test_check_unique_reports_no_surplus(spark, small):
     assert J.run_check_unique(spark, small).where("n_surplus != 0").count() == 0
+
+
+def test_each_pair_is_kept_once_without_dedup(spark, layers):
+    pairs = P.join_parcels(layers.structures, layers.parcels)
+    repeated = pairs.groupBy("aoi_ordinal", "structure_id").count().where("count > 1")
+    assert not repeated.isEmpty()
+    rows = INV.inventory_rows(layers, dedup=False)
+    assert rows.count() == pairs.count() and rows.where("has_solar IS NULL OR n_heater IS NULL").isEmpty()
+
+
+def test_rows_near_an_area_are_counted_without_their_outlines(spark, small):
+    boxes = S.aoi_box_list(INV.load_aois(spark, small))
+    stored = read_table(spark, small, "structures")
+    unknown = stored.withColumns({c: F.when(F.crc32("structure_id") % 2 == 0, F.col(c)) for c in S.BOUND_COLUMNS})
+    expected = S.prefilter_aoi_boxes(stored, boxes, metres=True).count()
+    assert S.near_bounds(stored, boxes, metres=True).count() == expected
+    # Rows without bounds can't be left out before the exact test, but get theirs from the outline.
+    found = S.near_bounds(unknown, boxes, metres=True)
+    assert found.count() >= expected and found.where("xmin IS NULL").isEmpty()
+    scans = [line for line in S.near_bounds(stored, boxes, metres=True)._jdf.queryExecution().simpleString().splitlines() if "ReadSchema" in line]
+    assert any("geometry" not in line.split("ReadSchema")[1] for line in scans)

@@ -33,6 +33,24 @@ def test_dedup_keeps_largest_overlap_with_tie_rules(spark):
                    (2, "b1"): ("p4", "NSW", "NSW", 1)}
 
 
+def test_best_pairs_are_looked_up_without_shuffling_outlines(spark):
+    rows = [(1, "b1", "p1", 0.2), (1, "b1", "p2", 0.5), (1, "b2", "p3", 0.0), (1, None, "p4", 0.1), (1, None, "p5", 0.3), (2, None, "p4", 0.1), (2, "b1", "p1", 0.4)]
+    pairs = spark.createDataFrame(rows, "aoi_ordinal long, structure_id string, parcel_id string, share double").selectExpr(
+        "*", "'NSW' AS structure_region", "'NSW' AS parcel_region", "share AS overlap", "concat('outline of ', parcel_id) AS parcel_geometry")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        best = P.best_pairs(pairs)
+        plan = best._jdf.queryExecution().executedPlan().toString()
+        got = {(r.aoi_ordinal, r.structure_id, r.parcel_id, r.parcel_geometry, r.n_candidates) for r in best.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning" not in plan
+    assert best.count() == 5 and got == {
+        (1, "b1", "p2", "outline of p2", 2), (1, "b2", "p3", "outline of p3", 1), (1, None, "p5", "outline of p5", 2),
+        (2, None, "p4", "outline of p4", 1), (2, "b1", "p1", "outline of p1", 1)}
+
+
 def test_inventory_core_equals_brute_force(spark, small, layers):
     got = INV.inventory_core(layers)
     s, p = layers.structures, layers.parcels

@@ -6,6 +6,7 @@ import math
 from pyspark.sql import functions as F
 
 from inventa.functions import geometry as G
+from inventa.functions import geosql as GS
 from inventa.plans import jobs as J
 from inventa.sources.tables import read_table
 
@@ -65,3 +66,9 @@ def test_release_work_removes_only_own_folders(spark, small, tmp_path):
     assert release_work(spark) >= 1
     assert not os.path.exists(path.replace("file:", ""))
     assert keep.exists()
+
+
+def test_coordinates_are_plain_decimals_at_the_limits_of_exponent_form(spark):
+    texts = {0.001: "0.001", 0.0005: "0.0005", -0.25: "-0.25", 151.0: "151", 0.0: "0", 1234567.5: "1234567.5", 1e7: "10000000", -12345678.5: "-12345678.5"}
+    rows = spark.createDataFrame([(x,) for x in texts] + [(None,)], "x double").selectExpr("x", GS.plain_decimal("x") + " AS text").collect()
+    assert {r.x: r.text for r in rows} == texts | {None: None}

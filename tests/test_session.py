@@ -7,7 +7,7 @@ import pytest
 
 from inventa.operators.spatial import prefilter_aoi_boxes
 from inventa.plans.inventory import load_aois
-from inventa.session import new_local_folder
+from inventa.session import new_local_folder, small_splits
 from inventa.sources.layers import scan_regions
 
 
@@ -44,3 +44,14 @@ def test_pushed_boxes_keep_polar_rows_and_prune_with_many_areas(spark):
     assert [r.id for r in prefilter_aoi_boxes(layer, [(-1.0, 84.0, 1.0, 86.0)], metres=True).collect()] == [1]
     boxes = [(float(i), -40.0, i + 0.1, -39.9) for i in range(70)] + [(-1.0, 84.0, 1.0, 86.0)]
     assert [r.id for r in prefilter_aoi_boxes(layer, boxes, metres=True).collect()] == [1]
+
+
+def test_tables_are_read_in_several_splits_for_each_core(spark):
+    name = "spark.sql.files.minPartitionNum"
+    before = spark.conf.get(name, None)
+    with small_splits(spark):
+        assert int(spark.conf.get(name)) == 4 * spark.sparkContext.defaultParallelism
+        with small_splits(spark):
+            pass
+        assert spark.conf.get(name, None) is not None
+    assert spark.conf.get(name, None) == before
